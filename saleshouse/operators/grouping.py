@@ -1,0 +1,20 @@
+"""Grouping free text that differs only in case or trailing spaces.
+
+Such values form one group keyed by ``match_key``; the group shows its smallest spelling by code
+point.  ``min`` is an ordinary partial aggregate, so the grouping keeps map-side combining.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from saleshouse.functions.text import match_key
+
+
+def text_group_key(c: str) -> Column:
+    return match_key(c).alias(f"__{c}_group")
+
+
+def smallest_spelling(c: str) -> Column:
+    return F.min(F.col(c)).alias(c)
