@@ -9,12 +9,14 @@ is set, else from the current date, so a rerun for a given day is reproducible.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleshouse.plans import analyses, gold, quality, reports, silver
-from saleshouse.sources.tables import read_all_bronze, read_bronze
+from saleshouse.plans import analyses, gold, loads, quality, reports, silver
+from saleshouse.sources import feeds
+from saleshouse.sources.tables import read_all_bronze, read_bronze, read_feed_lines_table
+from saleshouse.sources.warehouse import Warehouse
 
 AS_OF_SETTING = "saleshouse.asOf"
 
@@ -274,3 +276,43 @@ def sales_with_product_version(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_cost_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.product_cost_changes(read_bronze(spark, base_dir, "crm_prd_info"))
+
+
+# --- raw feeds ---------------------------------------------------------------------------------
+
+
+def bronze_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.bronze_quarantine(read_feed_lines_table(spark, base_dir))
+
+
+def ingest_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ingest_sales_feed(read_feed_lines_table(spark, base_dir))
+
+
+# --- stored loads ------------------------------------------------------------------------------
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def load_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads the delivery in ``<base_dir>/feed_lines.parquet`` into the bronze layer."""
+    return loads.load_bronze(Warehouse(spark), read_feed_lines_table(spark, base_dir))
+
+
+def load_silver(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Cleans the bronze tables in ``base_dir`` into the silver layer."""
+    bronze = read_all_bronze(spark, base_dir)
+    return loads.load_silver(Warehouse(spark), report_date(spark, as_of), _now(), bronze=bronze)
+
+
+def build_gold(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Builds and publishes the star schema from the silver jobs over the tables in ``base_dir``."""
+    return loads.build_gold(Warehouse(spark), silver_from_tables(spark, base_dir, as_of))
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Runs the delivery in ``<base_dir>/feed_lines.parquet`` through every layer."""
+    lines = read_feed_lines_table(spark, base_dir)
+    return loads.warehouse_refresh(Warehouse(spark), lines, report_date(spark, as_of), _now())

@@ -6,7 +6,33 @@ their fields by position, so the column order here is the field order of each CS
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _struct(ddl: str) -> StructType:
+    """A flat, all-nullable schema from a ``name type, ...`` list of the simple types above."""
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 BRONZE_DDL = {
     "crm_cust_info": (
@@ -57,8 +83,8 @@ LOAD_STAMP_COLUMN = "dwh_create_date"
 
 
 def bronze_schema(table: str) -> StructType:
-    return StructType.fromDDL(BRONZE_DDL[table])
+    return _struct(BRONZE_DDL[table])
 
 
 def silver_schema(table: str) -> StructType:
-    return StructType.fromDDL(SILVER_DDL[table])
+    return _struct(SILVER_DDL[table])
