@@ -17,6 +17,7 @@ from saleshouse.plans import analyses, gold, loads, quality, reports, silver
 from saleshouse.sources import feeds
 from saleshouse.sources.tables import read_all_bronze, read_bronze, read_feed_lines_table
 from saleshouse.sources.warehouse import Warehouse
+from saleshouse.streaming import sales_stream
 
 AS_OF_SETTING = "saleshouse.asOf"
 
@@ -316,3 +317,19 @@ def warehouse_refresh(spark: SparkSession, base_dir: str, as_of: date | None = N
     """Runs the delivery in ``<base_dir>/feed_lines.parquet`` through every layer."""
     lines = read_feed_lines_table(spark, base_dir)
     return loads.warehouse_refresh(Warehouse(spark), lines, report_date(spark, as_of), _now())
+
+
+# --- streams -----------------------------------------------------------------------------------
+
+
+def sales_feed_source(base_dir: str) -> str:
+    """The order-line feed of ``base_dir`` as a streaming source (a glob of its Parquet files)."""
+    return f"{base_dir.rstrip('/')}/crm_sales_details*.parquet"
+
+
+def sales_stream_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_stream.sales_stream_to_silver(spark, sales_feed_source(base_dir))
+
+
+def monthly_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales_stream.monthly_sales_stream(spark, sales_feed_source(base_dir))

@@ -2,8 +2,11 @@
 
 Every write of a table goes to a new snapshot folder ``<root>/<layer>/<table>/snapshot=<id>``.
 Spark's file commit makes the folder's files visible only when the write job succeeds, and the
-snapshot becomes the table's current content only when a row naming it is appended to the
-publication log ``<root>/_published``.  Several tables published in one call are named in one
+snapshot becomes the table's current content only when rows naming it are appended to the
+publication log ``<root>/_published``.  A published version lists one or more data folders
+("parts"): a full rewrite has one part, a table merged bucket by bucket keeps the folders of
+untouched buckets and lists new folders for the buckets it rewrote, and an incrementally grown
+fact lists its earlier segments plus the new one.  Several tables published in one call are named in one
 log append, which commits as one job, so a star schema switches to new dimensions and fact at
 once.  A failed or interrupted write therefore never replaces a complete table, and readers
 always see the last complete snapshot.  Snapshots are never rewritten in place; earlier ones stay
@@ -45,12 +48,24 @@ def new_snapshot_id() -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A table version: its data folders with their row counts."""
+
     layer: str
     table_name: str
     snapshot: str
-    path: str
-    row_count: int
-    seconds: float
+    parts: tuple[tuple[str, int], ...]
+    seconds: float = 0.0
+
+    @property
+    def row_count(self) -> int:
+        return sum(n for _, n in self.parts)
+
+    @property
+    def path(self) -> str:
+        return self.parts[0][0]
+
+    def with_parts(self, parts) -> "Snapshot":
+        return Snapshot(self.layer, self.table_name, self.snapshot, tuple(parts), self.seconds)
 
 
 class Warehouse:
@@ -59,6 +74,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
+        # An empty append creates the publication log on first use and changes nothing after.
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     @property
     def log_path(self) -> str:
@@ -78,53 +95,66 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(obs.get["rows"])
-        return Snapshot(layer, table, snap, path, rows, time.monotonic() - started)
+        return Snapshot(layer, table, snap, ((path, rows),), time.monotonic() - started)
+
+    def write_buckets(self, df: DataFrame, layer: str, table: str, bucket_col: str, buckets: list[int]) -> Snapshot:
+        """Writes rows of the given hash buckets into one new folder per bucket (not yet
+        published); the per-bucket row counts are taken while writing."""
+        snap = new_snapshot_id()
+        path = f"{self.table_folder(layer, table)}/snapshot={snap}"
+        obs = Observation(f"rows_{layer}_{table}_{snap}".replace("-", "_"))
+        metrics = [F.count_if(F.col(bucket_col) == b).alias(f"b{b}") for b in buckets] or [F.count(F.lit(1)).alias("n")]
+        started = time.monotonic()
+        df.observe(obs, *metrics).write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+        counts = obs.get
+        parts = tuple((f"{path}/{bucket_col}={b}", int(counts[f"b{b}"])) for b in buckets)
+        return Snapshot(layer, table, snap, parts, time.monotonic() - started)
 
     def publish(self, snapshots: list[Snapshot], run_id: str = "") -> None:
         """Makes the snapshots current, all in one log append, and registers them by name."""
         if not snapshots:
             return
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(s.layer, s.table_name, s.snapshot, s.path, s.row_count, run_id, now) for s in snapshots]
+        rows = [(s.layer, s.table_name, s.snapshot, p, n, run_id, now) for s in snapshots for p, n in s.parts]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         for s in snapshots:
-            self._register(s.layer, s.table_name, s.path)
+            self._register(s.layer, s.table_name, [p for p, _ in s.parts])
 
     def write_and_publish(self, df: DataFrame, layer: str, table: str, run_id: str = "") -> Snapshot:
         snap = self.write(df, layer, table)
         self.publish([snap], run_id)
         return snap
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as err:  # the log does not exist before the first publication
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def current(self, layer: str, table: str, run_id: str | None = None) -> Snapshot | None:
-        """The last published snapshot of a table (of one run when ``run_id`` is given)."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
+        """The last published version of a table (of one run when ``run_id`` is given)."""
+        rows = self._log().filter((F.col("layer") == layer) & (F.col("table_name") == table))
         if run_id is not None:
             rows = rows.filter(F.col("run_id") == run_id)
         last = rows.orderBy(F.col("published_at").desc(), F.col("snapshot").desc()).limit(1).collect()
         if not last:
             return None
-        r = last[0]
-        return Snapshot(r["layer"], r["table_name"], r["snapshot"], r["path"], r["row_count"], 0.0)
+        version = last[0]["snapshot"]
+        parts = rows.filter(F.col("snapshot") == version).select("path", "row_count").collect()
+        return Snapshot(layer, table, version, tuple(sorted((r["path"], r["row_count"]) for r in parts)))
 
     def read(self, layer: str, table: str) -> DataFrame:
         snap = self.current(layer, table)
         if snap is None:
             raise LookupError(f"table {layer}.{table} has not been published in {self.root}")
-        return self.spark.read.parquet(snap.path)
+        return self.read_parts(snap)
+
+    def read_parts(self, snap: Snapshot) -> DataFrame:
+        return self.spark.read.parquet(*[p for p, _ in snap.parts])
 
-    def _register(self, layer: str, table: str, path: str) -> None:
+    def _register(self, layer: str, table: str, paths: list[str]) -> None:
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-        spark.sql(f"CREATE TABLE `{layer}`.`{table}` USING parquet LOCATION '{path}'")
+        if len(paths) == 1:
+            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+            spark.sql(f"CREATE TABLE `{layer}`.`{table}` USING parquet LOCATION '{paths[0]}'")
+        else:
+            # A version spread over several folders is exposed as a view over all of them.
+            spark.read.parquet(*paths).createOrReplaceTempView(f"{layer}_{table}")
