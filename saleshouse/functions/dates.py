@@ -28,11 +28,14 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     """The day an eight-digit ``yyyymmdd`` integer spells; NULL for anything else.
 
     NULL, 0, values of other lengths and impossible days such as 30 February or day 32 all give
-    NULL instead of failing the load.
+    NULL instead of failing the load.  The value is split arithmetically and checked against the
+    length of its month, which is much cheaper per row than parsing text with a date pattern.
     """
     v = col_of(c)
-    eight_digits = v.between(10_000_000, 99_999_999)
-    return F.when(eight_digits, F.try_to_date(v.cast("string"), "yyyyMMdd"))
+    year, month, day = F.floor(v / 10000), F.floor(v / 100) % 100, v % 100
+    plausible = v.between(10_000_000, 99_999_999) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, (day - 1).cast("int"))))
 
 
 def first_of_month(d: Column | str) -> Column:

@@ -1,26 +1,17 @@
-"""Joins whose strategy depends on a checked size.
-
-A dimension is broadcast only after counting it: below the row limit every executor receives a
-copy and the large side is not shuffled; above it the join falls back to Spark's shuffle join,
-where adaptive execution still splits skewed partitions of the large side.
+"""Join strategy for dimension lookups.
+
+Lookups against dimensions are plain left joins; Spark chooses the strategy from sizes.  A side
+is broadcast only when its size is known to be under a limit: statically when its estimated size
+is below ``spark.sql.autoBroadcastJoinThreshold``, or at run time, under adaptive execution, when
+the measured shuffle output is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Beyond
+those limits the join is a sort-merge join, and adaptive execution splits skewed partitions of the
+large side (a product or customer holding a large share of all order lines).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is copied to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast when it holds at most ``row_limit`` rows, else returns it as is."""
-    return F.broadcast(df) if df.count() <= row_limit else df
 
 
-def left_lookup(
-    left: DataFrame, right: DataFrame, on: Column | list, row_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Left outer join that broadcasts ``right`` only when its size is checked to be small."""
-    return left.join(broadcast_if_small(right, row_limit), on, "left")
+def left_lookup(left: DataFrame, right: DataFrame, on: Column | list | str) -> DataFrame:
+    return left.join(right, on, "left")

@@ -2,23 +2,27 @@
 
 ``row_number()`` over an un-partitioned window moves every row into one task.  Here the rows are
 range-partitioned on the full sort order (Spark samples the keys to balance the ranges), sorted
-within each range, and numbered in three steps:
+within each range and checkpointed, and then numbered in three cheap steps over the checkpoint:
 
 1. ``monotonically_increasing_id`` gives each row its position inside its range partition;
-2. a per-partition row count (one row per partition) is turned into starting offsets with a
+2. a per-partition row count (one row per partition) becomes starting offsets through a
    running sum over that tiny table;
 3. the offsets are broadcast back, so key = offset + position + 1.
 
-The count table has exactly ``num_partitions`` rows, so the broadcast has a fixed size bound.
-Both branches read the same range exchange, which Spark reuses, and the sort covers every column,
-so a recomputation after a lost executor reproduces the same keys.
+The checkpoint fixes the partitioning that both steps read, cuts the lineage of the rows being
+numbered, and lets a lost executor's work be recovered from shared storage instead of recomputed.
+The offset table has exactly one row per range partition, so its broadcast has a fixed bound.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleshouse.sources.staging import staging_root
+from saleshouse.sources.warehouse import default_root
+
 _PART = "__range_part"
 _POS = "__range_pos"
 
@@ -28,22 +32,24 @@ def _default_partitions(spark: SparkSession) -> int:
 
 
 def dense_keys(df: DataFrame, order: list[Column], key_name: str, num_partitions: int | None = None) -> DataFrame:
-    """Adds ``key_name`` numbering all rows 1..N in ``order`` (ties must be fully broken by
-    the caller, e.g. by ordering on every column, for the numbering to be deterministic)."""
+    """Adds ``key_name`` numbering all rows 1..N in ``order`` (ties must be fully broken by the
+    caller, e.g. by ordering on every column, for the numbering to be deterministic)."""
     spark = df.sparkSession
+    staging_root(spark, default_root(spark) + "/_staging")
     n = num_partitions or _default_partitions(spark)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+    sorted_ranges = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Persisting first lets the checkpoint write the rows the first pass computed instead of
+    # computing them a second time.
+    sorted_ranges.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = sorted_ranges.checkpoint(eager=True)
+    sorted_ranges.unpersist()
+    positioned = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
     )
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _PART,
-        (F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
-    ).fillna(0, subset=["__offset"])
-    numbered = ranged.join(F.broadcast(offsets), _PART, "left")
+    counts = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = positioned.join(F.broadcast(offsets), _PART, "left")
     return numbered.withColumn(key_name, (F.col("__offset") + F.col(_POS) + F.lit(1)).cast("long")).drop(
         _PART, _POS, "__offset"
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from saleshouse.functions.cleansing import resolve_gender
 from saleshouse.functions.text import match_key
-from saleshouse.operators.joins import broadcast_if_small
 from saleshouse.operators.keys import dense_keys
 
 DIM_CUSTOMER_COLUMNS = [
@@ -88,7 +87,7 @@ def dim_product_info(products: DataFrame, categories: DataFrame) -> DataFrame:
     cats = categories.select(
         match_key("id").alias("__cat_k"), "cat", "subcat", F.col("maintenance").alias("maintainence")
     )
-    joined = current.join(broadcast_if_small(cats), match_key("prd_cat_id") == F.col("__cat_k"), "left")
+    joined = current.join(cats, match_key("prd_cat_id") == F.col("__cat_k"), "left")
     rows = joined.select(
         F.col("prd_key").alias("__prd_key"),
         F.col("prd_id").alias("product_id"),
@@ -110,17 +109,16 @@ def fact_lines(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
                product_attrs: list[str] | None = None, customer_attrs: list[str] | None = None) -> DataFrame:
     """Cleaned order lines with surrogate keys, optionally carrying dimension attributes along.
 
-    The product dimension is a catalogue and is broadcast after its size is checked; the customer
-    dimension can be large and is joined by Spark's planner (adaptive execution turns the join
-    into a broadcast when the measured dimension is small, and splits hot customer partitions
-    of the order lines otherwise).
+    Both lookups are left joins planned by size (see ``operators.joins``): the product catalogue
+    is normally broadcast, and a large customer dimension is sort-merge joined with adaptive
+    splitting of hot customers' partitions of the order lines.
     """
     product_attrs = product_attrs or []
     customer_attrs = customer_attrs or []
     prod = dim_product.select(match_key("product_number").alias("__pk"), "product_key", *product_attrs)
     cust = dim_customer.select(F.col("customer_id").alias("__cid"), "customer_key", *customer_attrs)
     lines = sales.withColumn("__pk", match_key("sls_prd_key"))
-    with_product = lines.join(broadcast_if_small(prod), "__pk", "left")
+    with_product = lines.join(prod, "__pk", "left")
     with_customer = with_product.join(cust, F.col("sls_cust_id") == F.col("__cid"), "left")
     return with_customer.select(
         F.col("sls_ord_num").alias("sales_order_number"),

@@ -226,7 +226,9 @@ def warehouse_refresh(
         build_gold(wh, read_layer(wh, "silver"), run_id)
     if _published_run(wh, "report", REPORT_TABLES, run_id) is None:
         audit = Audit(wh, run_id, "report")
-        fact, dim_c, dim_p = (wh.read("gold", t) for t in GOLD_TABLES)
+        fact = wh.read("gold", "fact_sales")
+        dim_c = wh.read("gold", "dim_customer_info")
+        dim_p = wh.read("gold", "dim_product_info")
         snaps = []
         for name, df in [
             ("customer_report", reports.customer_report(fact, dim_c, as_of)),

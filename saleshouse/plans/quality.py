@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from saleshouse.functions.bands import age_group
 from saleshouse.functions.dates import parse_yyyymmdd, year_diff
 from saleshouse.functions.text import match_key
-from saleshouse.operators.joins import broadcast_if_small
 from saleshouse.operators.versions import close_versions
 from saleshouse.plans.silver import SILVER_SALES_NAMES, product_version_order, silver_sales_columns
 from saleshouse.sources.schemas import BRONZE_TABLES, bronze_schema
@@ -234,7 +233,7 @@ def orphan_sales(fact: DataFrame) -> DataFrame:
 def unmatched_product_categories(dim_product: DataFrame, categories: DataFrame) -> DataFrame:
     """Category ids of current products with no entry in the category lookup."""
     lookup = categories.select(match_key("id").alias("__id_k")).distinct()
-    missing = dim_product.join(broadcast_if_small(lookup), match_key("product_category_id") == F.col("__id_k"), "left_anti")
+    missing = dim_product.join(lookup, match_key("product_category_id") == F.col("__id_k"), "left_anti")
     return missing.groupBy(match_key("product_category_id").alias("__k")).agg(
         F.min("product_category_id").alias("product_category_id"), F.count(F.lit(1)).alias("product_count")
     ).select("product_category_id", "product_count")
@@ -295,8 +294,9 @@ def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFra
     """Each cleaned order line with the product version valid on its order date.
 
     An equi-join on the normalised sales key plus a range condition on the validity dates.  The
-    version history is a catalogue and is broadcast after a size check; above the limit the join
-    shuffles on the sales key, where adaptive execution splits the partition of a hot product.
+    version history is a catalogue that Spark broadcasts while it is under the size limit; above
+    it the join shuffles on the sales key, where adaptive execution splits a hot product's
+    partition.
     """
     versions = products.select(
         match_key("prd_sl_key").alias("__sk"),
@@ -313,7 +313,7 @@ def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFra
         & (F.col("__start") <= d)
         & (F.col("__end").isNull() | (F.col("__end") >= d))
     )
-    joined = sales.join(broadcast_if_small(versions), cond, "left")
+    joined = sales.join(versions, cond, "left")
     return joined.select(*sales.columns, "prd_id", "prd_nm", "prd_cost", "prd_line")
 
 

@@ -1,28 +1,3 @@
+-- source: feeds
 -- Malformed data lines of the feed delivery and why the bronze load rejects each.
-WITH routed AS (
-  SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS text,
-         CASE regexp_extract(lower(file), '^(?:.*/)?([^/]*?)(?:_[0-9]{3})?(?:\.[^./]*)?$', 1)
-    WHEN 'cust_info' THEN 'crm_cust_info'
-    WHEN 'prd_info' THEN 'crm_prd_info'
-    WHEN 'sales_details' THEN 'crm_sales_details'
-    WHEN 'cust_az12' THEN 'erp_cust_az12'
-    WHEN 'loc_a101' THEN 'erp_loc_a101'
-    WHEN 'px_cat_g1v2' THEN 'erp_px_cat_g1v2'
-         END AS table_name
-  FROM feed_lines
-), data_lines AS (
-  SELECT file, line_no, line, table_name, string_split(text, ',') AS f
-  FROM routed
-  WHERE table_name IS NOT NULL AND line_no <> 1 AND text <> ''
-), classified AS (
-  SELECT *, CASE table_name
-    WHEN 'crm_cust_info' THEN CASE WHEN len(f) <> 7 THEN 'field_count' ELSE coalesce(CASE WHEN NOT (NULLIF(f[1], '') IS NULL OR (regexp_full_match(NULLIF(f[1], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[1], ''), ' ') AS BIGINT) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[7], '') IS NULL OR (regexp_full_match(NULLIF(f[7], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(NULLIF(f[7], ''), '%Y-%m-%d') IS NOT NULL)) THEN 'bad_date' END) END
-    WHEN 'crm_prd_info' THEN CASE WHEN len(f) <> 7 THEN 'field_count' ELSE coalesce(CASE WHEN NOT (NULLIF(f[1], '') IS NULL OR (regexp_full_match(NULLIF(f[1], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[1], ''), ' ') AS BIGINT) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[4], '') IS NULL OR (regexp_full_match(NULLIF(f[4], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[4], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[6], '') IS NULL OR (regexp_full_match(NULLIF(f[6], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') AND try_strptime(CASE WHEN length(NULLIF(f[6], '')) = 10 THEN NULLIF(f[6], '') || ' 00:00:00' ELSE NULLIF(f[6], '') END, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) THEN 'bad_date' END, CASE WHEN NOT (NULLIF(f[7], '') IS NULL OR (regexp_full_match(NULLIF(f[7], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') AND try_strptime(CASE WHEN length(NULLIF(f[7], '')) = 10 THEN NULLIF(f[7], '') || ' 00:00:00' ELSE NULLIF(f[7], '') END, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) THEN 'bad_date' END) END
-    WHEN 'crm_sales_details' THEN CASE WHEN len(f) <> 9 THEN 'field_count' ELSE coalesce(CASE WHEN NOT (NULLIF(f[3], '') IS NULL OR (regexp_full_match(NULLIF(f[3], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[3], ''), ' ') AS BIGINT) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[4], '') IS NULL OR (regexp_full_match(NULLIF(f[4], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[4], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[5], '') IS NULL OR (regexp_full_match(NULLIF(f[5], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[5], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[6], '') IS NULL OR (regexp_full_match(NULLIF(f[6], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[6], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[7], '') IS NULL OR (regexp_full_match(NULLIF(f[7], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[7], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[8], '') IS NULL OR (regexp_full_match(NULLIF(f[8], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[8], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END, CASE WHEN NOT (NULLIF(f[9], '') IS NULL OR (regexp_full_match(NULLIF(f[9], ''), ' *-?[0-9]+ *') AND TRY_CAST(trim(NULLIF(f[9], ''), ' ') AS INTEGER) IS NOT NULL)) THEN 'bad_integer' END) END
-    WHEN 'erp_cust_az12' THEN CASE WHEN len(f) <> 3 THEN 'field_count' ELSE coalesce(CASE WHEN NOT (NULLIF(f[2], '') IS NULL OR (regexp_full_match(NULLIF(f[2], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(NULLIF(f[2], ''), '%Y-%m-%d') IS NOT NULL)) THEN 'bad_date' END) END
-    WHEN 'erp_loc_a101' THEN CASE WHEN len(f) <> 2 THEN 'field_count' ELSE NULL END
-    WHEN 'erp_px_cat_g1v2' THEN CASE WHEN len(f) <> 4 THEN 'field_count' ELSE NULL END
-  END AS reason
-  FROM data_lines
-)
-SELECT file, line_no, line, reason FROM classified WHERE reason IS NOT NULL
+SELECT file, line_no, line, reason FROM classified_lines WHERE reason IS NOT NULL
