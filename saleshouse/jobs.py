@@ -333,3 +333,15 @@ def sales_stream_to_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_stream.monthly_sales_stream(spark, sales_feed_source(base_dir))
+
+
+# --- order habits ------------------------------------------------------------------------------
+
+
+def customer_reactivation(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    d = report_date(spark, as_of)
+    return analyses.customer_reactivation(star_from_tables(spark, base_dir, d).fact, d)
+
+
+def order_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analyses.order_size_distribution(star_from_tables(spark, base_dir).fact)

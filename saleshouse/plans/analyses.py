@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleshouse.functions.arithmetic import int_div, pct_text, safe_ratio_pct
+from saleshouse.functions.arithmetic import int_div, pct_text, round2, safe_ratio_pct
 from saleshouse.functions.bands import age_group, cost_range, customer_segment, product_segment, trend_flag
 from saleshouse.functions.dates import first_of_month, first_of_year, month_diff, year_diff
 from saleshouse.functions.text import match_key
@@ -441,3 +441,62 @@ def late_shipments(sales: DataFrame) -> DataFrame:
         F.count_if(ship.isNull()).alias("missing_ship_date"),
         F.avg(F.datediff(ship, order).cast("double")).alias("avg_days_to_ship"),
     )
+
+
+# --- order habits ------------------------------------------------------------------------------
+
+
+def customer_reactivation(fact: DataFrame, as_of: date) -> DataFrame:
+    """Customers with at least two distinct dated order days, their usual gap between order days
+    and the days since their last order, for win-back lists.
+
+    The mean gap between consecutive order days equals (last - first) / (days - 1), so it comes
+    from one aggregation per customer with no window over a customer's orders: a customer with a
+    large share of all orders costs one partial row per map task.
+    """
+    per_customer = (
+        dated_lines(fact)
+        .filter(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.count_distinct(DATE).alias("order_days"),
+            F.min(DATE).alias("first_order_date"),
+            F.max(DATE).alias("last_order_date"),
+            F.sum("total_sales").alias("total_sales"),
+        )
+        .filter(F.col("order_days") >= 2)
+    )
+    usual = F.datediff("last_order_date", "first_order_date").cast("double") / (F.col("order_days") - 1)
+    since = F.datediff(F.lit(as_of), F.col("last_order_date"))
+    return per_customer.select(
+        "customer_key",
+        "order_days",
+        "last_order_date",
+        round2(usual).alias("usual_gap_days"),
+        since.alias("days_since_last_order"),
+        round2(since.cast("double") / F.nullif(usual, F.lit(0.0))).alias("gap_ratio"),
+        "total_sales",
+    )
+
+
+
+def order_size_distribution(fact: DataFrame) -> DataFrame:
+    """Orders per month of their first dated line by number of lines (1, 2, 3, 4 or more), with
+    their sales and truncated mean order value."""
+    per_order = (
+        dated_lines(fact)
+        .filter(F.col("sales_order_number").isNotNull())
+        .groupBy("sales_order_number")
+        .agg(
+            F.min(DATE).alias("__first"),
+            F.count(F.lit(1)).alias("__lines"),
+            F.sum("total_sales").alias("__sales"),
+        )
+    )
+    n = F.col("__lines")
+    band = F.when(n == 1, "1 line").when(n == 2, "2 lines").when(n == 3, "3 lines").otherwise("4+ lines")
+    out = per_order.groupBy(first_of_month("__first").alias("order_month"), band.alias("order_size")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("__sales").alias("total_sales")
+    )
+    return out.select("order_month", "order_size", "orders", "total_sales",
+                      int_div("total_sales", "orders").alias("avg_order_value"))
