@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from saleshouse.functions.dates import first_of_month
 from saleshouse.plans.silver import silver_sales
 from saleshouse.sources.schemas import bronze_schema
-from saleshouse.sources.staging import staging_root
 from saleshouse.sources.warehouse import Warehouse, new_snapshot_id
 
 
@@ -79,11 +78,10 @@ def latest_monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    wh = Warehouse(spark)
-    key = stream_id(source)
-    sink = f"{wh.root}/stream/{name}/{key}"
-    checkpoint = f"{staging_root(spark, wh.root + '/_staging')}/saleshouse-streams/{name}/{key}"
-    return sink, checkpoint
+    """Sink and checkpoint of a stream, side by side in the warehouse so that they always move
+    together (a sink's commit log and the checkpoint's progress must describe the same batches)."""
+    folder = f"{Warehouse(spark).root}/stream/{name}/{stream_id(source)}"
+    return f"{folder}/data", f"{folder}/_checkpoint"
 
 
 def sales_stream_to_silver(spark: SparkSession, source: str) -> DataFrame:
