@@ -20,11 +20,6 @@ def int_div(a: Column | str, b: Column | str) -> Column:
     return F.call_function("div", col_of(a).cast("long"), F.nullif(divisor, F.lit(0)).cast("long"))
 
 
-def int_mean(total: Column | str, count: Column | str) -> Column:
-    """Truncated integer mean from a sum and a count of non-NULL values (NULL when count is 0)."""
-    return int_div(total, count)
-
-
 def round2(x: Column | str) -> Column:
     """Rounds a double to two decimals, half away from zero."""
     v = col_of(x).cast("double")

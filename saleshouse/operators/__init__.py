@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: newest row per key, version chains, dense surrogate keys,
-size-checked joins, grouping of free text and running windows."""
+"""Reusable DataFrame operators: newest row per key, version chains, dense surrogate keys and
+running windows."""

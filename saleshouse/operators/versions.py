@@ -17,8 +17,3 @@ def close_versions(df: DataFrame, entity: Column, order: list[Column], start: st
     next_start = F.lead(F.col(start)).over(w)
     return df.withColumn(end_name, F.date_sub(next_start.cast("date"), 1))
 
-
-def previous_in_chain(df: DataFrame, entity: Column, order: list[Column], value: str, prev_name: str) -> DataFrame:
-    """Adds ``prev_name`` = ``value`` of the preceding version (NULL for the first)."""
-    w = Window.partitionBy(entity).orderBy(*order)
-    return df.withColumn(prev_name, F.lag(F.col(value)).over(w))

@@ -109,9 +109,11 @@ def fact_lines(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
                product_attrs: list[str] | None = None, customer_attrs: list[str] | None = None) -> DataFrame:
     """Cleaned order lines with surrogate keys, optionally carrying dimension attributes along.
 
-    Both lookups are left joins planned by size (see ``operators.joins``): the product catalogue
-    is normally broadcast, and a large customer dimension is sort-merge joined with adaptive
-    splitting of hot customers' partitions of the order lines.
+    Both lookups are left joins that Spark plans by size: a side is broadcast only while its
+    estimated size (``spark.sql.autoBroadcastJoinThreshold``) or, under adaptive execution, its
+    measured size (``spark.sql.adaptive.autoBroadcastJoinThreshold``) is under the limit.  The
+    product catalogue normally is; a large customer dimension is sort-merge joined, and adaptive
+    execution splits the partitions of hot customers (or of the NULL key) on the order-line side.
     """
     product_attrs = product_attrs or []
     customer_attrs = customer_attrs or []

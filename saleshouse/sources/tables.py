@@ -21,11 +21,6 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, ddl_schema) -> DataFrame:
-    """Selects the schema's columns in order, cast to the schema's types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ddl_schema.fields])
-
-
 def read_bronze(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One bronze table, typed by its feed schema."""
     return spark.read.schema(bronze_schema(name)).parquet(table_path(base_dir, name))

@@ -242,3 +242,13 @@ def test_results_survive_repartitioning(spark, tiny):
     once = rows(a.country_sales(star.fact, star.dim_customer))
     again = rows(a.country_sales(star.fact.repartition(13), star.dim_customer.repartition(3)))
     assert once == again
+
+
+def test_silver_jobs_have_the_silver_schemas(spark, tiny):
+    from saleshouse import jobs
+    from saleshouse.sources.schemas import silver_schema
+
+    produced = jobs.silver_from_tables(spark, tiny)
+    for table, df in produced.items():
+        want = [(f.name, f.dataType.simpleString()) for f in silver_schema(table).fields]
+        assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == want, table
