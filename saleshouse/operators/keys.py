@@ -16,7 +16,6 @@ The offset table has exactly one row per range partition, so its broadcast has a
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +36,9 @@ def dense_keys(df: DataFrame, order: list[Column], key_name: str, num_partitions
     spark = df.sparkSession
     staging_root(spark, default_root(spark) + "/_staging")
     n = num_partitions or _default_partitions(spark)
-    sorted_ranges = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # Persisting first lets the checkpoint write the rows the first pass computed instead of
-    # computing them a second time.
-    sorted_ranges.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = sorted_ranges.checkpoint(eager=True)
-    sorted_ranges.unpersist()
+    # The eager checkpoint runs the range shuffle once; its write pass re-reads that shuffle's
+    # output instead of recomputing the rows being numbered.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)
     )
