@@ -345,3 +345,8 @@ def customer_reactivation(spark: SparkSession, base_dir: str, as_of: date | None
 
 def order_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return analyses.order_size_distribution(star_from_tables(spark, base_dir).fact)
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_from_tables(spark, base_dir)
+    return analyses.product_price_history(star.fact, star.dim_product)

@@ -500,3 +500,31 @@ def order_size_distribution(fact: DataFrame) -> DataFrame:
     )
     return out.select("order_month", "order_size", "orders", "total_sales",
                       int_div("total_sales", "orders").alias("avg_order_value"))
+
+
+def product_price_history(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Each product's realised unit price per month against its current catalogue cost.
+
+    Prices come from dated lines that carry both an amount and a quantity ("priced lines"); the
+    margin is the share of those sales left after the catalogue cost of their quantity.  The
+    lines are reduced to one row per product and month before the dimension join.
+    """
+    priced = F.col("total_sales").isNotNull() & F.col("quantity").isNotNull()
+    per_month = (
+        dated_lines(fact)
+        .filter(F.col("product_key").isNotNull())
+        .groupBy("product_key", first_of_month(DATE).alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.when(priced, F.col("quantity"))).alias("quantity"),
+            F.sum(F.when(priced, F.col("total_sales"))).alias("total_sales"),
+        )
+    )
+    joined = per_month.join(dim_product.select("product_key", "cost"), "product_key", "left")
+    sales, qty, cost = F.col("total_sales"), F.col("quantity"), F.col("cost")
+    unit_price = round2(sales.cast("double") / F.nullif(qty, F.lit(0)).cast("double"))
+    margin = round2((sales - cost * qty).cast("double") * F.lit(100.0) / F.nullif(sales, F.lit(0)).cast("double"))
+    return joined.select(
+        "product_key", "order_month", "lines", "quantity", "total_sales",
+        unit_price.alias("unit_price"), "cost", margin.alias("margin_pct"),
+    )
