@@ -350,3 +350,7 @@ def order_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     star = star_from_tables(spark, base_dir)
     return analyses.product_price_history(star.fact, star.dim_product)
+
+
+def product_line_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_line_repairs(read_bronze(spark, base_dir, "crm_sales_details"))

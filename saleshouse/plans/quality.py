@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleshouse.functions.arithmetic import safe_ratio_pct
 from saleshouse.functions.bands import age_group
 from saleshouse.functions.dates import parse_yyyymmdd, year_diff
 from saleshouse.functions.text import match_key
@@ -334,3 +335,24 @@ def product_cost_changes(crm_prd_info: DataFrame) -> DataFrame:
         change.alias("cost_change"),
         F.when(change > 0, "Increase").when(change < 0, "Decrease").otherwise("Same").alias("change_flag"),
     )
+
+
+def product_line_repairs(crm_sales_details: DataFrame) -> DataFrame:
+    """Per product sales key (case and trailing spaces ignored): order lines, lines whose dates or
+    amounts the silver rules null or change, and their rounded percentage share, to rank the
+    feed's quality by product.  One aggregation over raw and cleaned values of each line."""
+    both = crm_sales_details.select(
+        *[F.col(c).alias(f"raw_{c}") for c in crm_sales_details.columns],
+        *[expr.alias(f"clean_{n}") for expr, n in zip(silver_sales_columns(), SILVER_SALES_NAMES)],
+    )
+    nulled = [F.col(f"raw_{c}").isNotNull() & F.col(f"clean_{c}").isNull() for c in SALES_DATE_FIELDS]
+    changed = [~F.col(f"raw_{c}").eqNullSafe(F.col(f"clean_{c}")) for c in ("sls_sales", "sls_price")]
+    repaired = nulled[0] | nulled[1] | nulled[2] | changed[0] | changed[1]
+    per_key = both.groupBy(match_key("raw_sls_prd_key").alias("__k")).agg(
+        F.min("raw_sls_prd_key").alias("sls_prd_key"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(repaired).alias("repaired_lines"),
+    )
+    return per_key.select(
+        "sls_prd_key", "lines", "repaired_lines", safe_ratio_pct("repaired_lines", "lines").alias("repaired_pct")
+    )
