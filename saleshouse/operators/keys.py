@@ -12,6 +12,11 @@ within each range and checkpointed, and then numbered in three cheap steps over
 The checkpoint fixes the partitioning that both steps read, cuts the lineage of the rows being
 numbered, and lets a lost executor's work be recovered from shared storage instead of recomputed.
 The offset table has exactly one row per range partition, so its broadcast has a fixed bound.
+
+A table counted at no more than ``SINGLE_TASK_ROW_LIMIT`` rows (a product catalogue, a regional
+customer base) is numbered by one ordered window instead: one task sorting a bounded number of
+rows is cheaper than sampling, checkpointing and offsetting, and the count is the check that
+keeps larger tables on the distributed path.
 """
 
 from __future__ import annotations
@@ -30,9 +35,28 @@ def _default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def dense_keys(df: DataFrame, order: list[Column], key_name: str, num_partitions: int | None = None) -> DataFrame:
+# Largest row count numbered in a single task.
+SINGLE_TASK_ROW_LIMIT = 1_000_000
+
+
+def dense_keys(
+    df: DataFrame,
+    order: list[Column],
+    key_name: str,
+    num_partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
+) -> DataFrame:
     """Adds ``key_name`` numbering all rows 1..N in ``order`` (ties must be fully broken by the
     caller, e.g. by ordering on every column, for the numbering to be deterministic)."""
+    if df.count() <= single_task_limit:
+        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return distributed_dense_keys(df, order, key_name, num_partitions)
+
+
+def distributed_dense_keys(
+    df: DataFrame, order: list[Column], key_name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """The range-partitioned numbering described above, for tables of any size."""
     spark = df.sparkSession
     staging_root(spark, default_root(spark) + "/_staging")
     n = num_partitions or _default_partitions(spark)
