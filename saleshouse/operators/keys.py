@@ -21,6 +21,7 @@ keeps larger tables on the distributed path.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +48,17 @@ def dense_keys(
     single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
 ) -> DataFrame:
     """Adds ``key_name`` numbering all rows 1..N in ``order`` (ties must be fully broken by the
-    caller, e.g. by ordering on every column, for the numbering to be deterministic)."""
-    if df.count() <= single_task_limit:
-        return df.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return distributed_dense_keys(df, order, key_name, num_partitions)
+    caller, e.g. by ordering on every column, for the numbering to be deterministic).
+
+    The rows are persisted while they are counted, so the numbering reads them instead of
+    computing them again; a table above the limit is released once its checkpoint holds it.
+    """
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if rows.count() <= single_task_limit:
+        return rows.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    keyed = distributed_dense_keys(rows, order, key_name, num_partitions)
+    rows.unpersist()
+    return keyed
 
 
 def distributed_dense_keys(
