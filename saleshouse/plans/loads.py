@@ -14,7 +14,7 @@ import time
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saleshouse.plans import gold, reports, silver
@@ -141,14 +141,18 @@ def load_silver(
         except Exception as err:
             _fail(audit, "crm_sales_details", started, err)
             raise
-    cleaned = silver.silver_tables(bronze, as_of)
+    # The bronze rows are counted by an observation while each silver table is written, so no
+    # separate counting pass reads the bronze tables.
+    observed = {t: Observation(f"bronze_rows_{t}_{run_id}".replace("-", "_")) for t in BRONZE_TABLES}
+    counted = {t: bronze[t].observe(observed[t], F.count(F.lit(1)).alias("rows")) for t in BRONZE_TABLES}
+    cleaned = silver.silver_tables(counted, as_of)
     stamp = F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
     snaps, rows = [], []
     for table in BRONZE_TABLES:
         started = time.monotonic()
         try:
-            rows_read = bronze[table].count()
             snap = wh.write(cleaned[table].withColumn(LOAD_STAMP_COLUMN, stamp), "silver", table)
+            rows_read = int(observed[table].get["rows"])
         except Exception as err:
             _fail(audit, table, started, err)
             raise
