@@ -86,15 +86,21 @@ def fact_sales(spark: SparkSession, base_dir: str, as_of: date | None = None) ->
 
 
 def customer_report(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """The customer report, also published to the session as the view ``customer_report``."""
     d = report_date(spark, as_of)
     star = star_from_tables(spark, base_dir, d)
-    return reports.customer_report(star.fact, star.dim_customer, d)
+    report = reports.customer_report(star.fact, star.dim_customer, d)
+    report.createOrReplaceTempView("customer_report")
+    return report
 
 
 def product_report(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """The product report, also published to the session as the view ``product_report``."""
     d = report_date(spark, as_of)
     star = star_from_tables(spark, base_dir, d)
-    return reports.product_report(star.fact, star.dim_product, d)
+    report = reports.product_report(star.fact, star.dim_product, d)
+    report.createOrReplaceTempView("product_report")
+    return report
 
 
 def customer_metrics(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:

@@ -254,3 +254,12 @@ def test_silver_jobs_have_the_silver_schemas(spark, tiny):
     for table, df in produced.items():
         want = [(f.name, f.dataType.simpleString()) for f in silver_schema(table).fields]
         assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == want, table
+
+
+def test_reports_are_queryable_by_name(spark, tiny):
+    from saleshouse import jobs
+
+    n = jobs.customer_report(spark, tiny).count()
+    assert spark.sql("SELECT count(*) FROM customer_report").collect()[0][0] == n
+    m = jobs.product_report(spark, tiny).count()
+    assert spark.sql("SELECT count(*) FROM product_report").collect()[0][0] == m
