@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler calls.  Each reads the Parquet tables it needs from
 ``base_dir`` (``<base_dir>/<table>.parquet``), builds the silver and gold relations lazily, and
-returns the job's result as a DataFrame; nothing is collected to the driver.  Reports that
+returns the job's result as a DataFrame; nothing is collected to the Spark driver.  Reports that
 depend on "today" take ``as_of`` from the session setting ``saleshouse.asOf`` (ISO date) when it
 is set, else from the current date, so a rerun for a given day is reproducible.
 """
