@@ -22,7 +22,7 @@ from saleshouse.plans.quality import assert_strict_sales_dates
 from saleshouse.sources import feeds
 from saleshouse.sources.schemas import BRONZE_TABLES, LOAD_STAMP_COLUMN
 from saleshouse.sources.staging import staging_root
-from saleshouse.sources.warehouse import Snapshot, Warehouse, new_snapshot_id
+from saleshouse.sources.warehouse import Warehouse, new_snapshot_id
 
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint, "
@@ -55,10 +55,9 @@ def _fail(audit: Audit, table: str, started: float, err: Exception) -> None:
     audit.save()
 
 
-def _published_run(wh: Warehouse, layer: str, tables: list[str], run_id: str) -> list[Snapshot] | None:
-    """The snapshots a run already published for all ``tables``, or None (used to resume)."""
-    snaps = [wh.current(layer, t, run_id=run_id) for t in tables]
-    return snaps if all(s is not None for s in snaps) else None
+def _layer_done(published: dict, layer: str, tables: list[str]) -> bool:
+    """Whether a run already published every table of a layer (used to resume)."""
+    return all((layer, t) in published for t in tables)
 
 
 # --- bronze ------------------------------------------------------------------------------------
@@ -221,13 +220,14 @@ def warehouse_refresh(
     leave a half-written table, and the result equals one uninterrupted run.
     """
     run_id = run_id or new_snapshot_id()
-    if _published_run(wh, "bronze", BRONZE_TABLES, run_id) is None:
+    done = wh.published_by_run(run_id)
+    if not _layer_done(done, "bronze", BRONZE_TABLES):
         load_bronze(wh, lines, run_id)
-    if _published_run(wh, "silver", BRONZE_TABLES, run_id) is None:
+    if not _layer_done(done, "silver", BRONZE_TABLES):
         load_silver(wh, as_of, loaded_at, bronze=read_layer(wh, "bronze"), run_id=run_id)
-    if _published_run(wh, "gold", GOLD_TABLES, run_id) is None:
+    if not _layer_done(done, "gold", GOLD_TABLES):
         build_gold(wh, read_layer(wh, "silver"), run_id)
-    if _published_run(wh, "report", REPORT_TABLES, run_id) is None:
+    if not _layer_done(done, "report", REPORT_TABLES):
         audit = Audit(wh, run_id, "report")
         fact = wh.read("gold", "fact_sales")
         dim_c = wh.read("gold", "dim_customer_info")
@@ -247,6 +247,7 @@ def warehouse_refresh(
         wh.publish(snaps, run_id)
         audit.save()
     layers = [("bronze", BRONZE_TABLES), ("silver", BRONZE_TABLES), ("gold", GOLD_TABLES), ("report", REPORT_TABLES)]
-    rows = [(layer, t, wh.current(layer, t, run_id=run_id).row_count) for layer, tables in layers for t in tables]
+    published = wh.published_by_run(run_id)
+    rows = [(layer, t, published[(layer, t)].row_count) for layer, tables in layers for t in tables]
     return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 

@@ -140,6 +140,26 @@ class Warehouse:
         parts = rows.filter(F.col("snapshot") == version).select("path", "row_count").collect()
         return Snapshot(layer, table, version, tuple(sorted((r["path"], r["row_count"]) for r in parts)))
 
+    def published_by_run(self, run_id: str) -> dict[tuple[str, str], Snapshot]:
+        """The last version of every table a run published, from one read of the log."""
+        rows = (
+            self._log()
+            .filter(F.col("run_id") == run_id)
+            .select("layer", "table_name", "snapshot", "path", "row_count", "published_at")
+            .collect()
+        )
+        latest: dict[tuple[str, str], tuple] = {}
+        for r in rows:
+            key, stamp = (r["layer"], r["table_name"]), (r["published_at"], r["snapshot"])
+            if key not in latest or stamp > latest[key]:
+                latest[key] = stamp
+        parts: dict[tuple[str, str], list] = {}
+        for r in rows:
+            key = (r["layer"], r["table_name"])
+            if (r["published_at"], r["snapshot"]) == latest[key]:
+                parts.setdefault(key, []).append((r["path"], r["row_count"]))
+        return {k: Snapshot(k[0], k[1], latest[k][1], tuple(sorted(v))) for k, v in parts.items()}
+
     def read(self, layer: str, table: str) -> DataFrame:
         snap = self.current(layer, table)
         if snap is None:
