@@ -116,7 +116,9 @@ def read_quarantine(wh: Warehouse) -> DataFrame:
 
 
 def read_layer(wh: Warehouse, layer: str) -> dict[str, DataFrame]:
-    return {t: wh.read(layer, t).drop(LOAD_STAMP_COLUMN) for t in BRONZE_TABLES}
+    """The six published tables of a layer (without their load stamp)."""
+    current = wh.current_layer(layer)
+    return {t: wh.read_parts(current[t]).drop(LOAD_STAMP_COLUMN) for t in BRONZE_TABLES}
 
 
 def load_silver(
@@ -229,9 +231,10 @@ def warehouse_refresh(
         build_gold(wh, read_layer(wh, "silver"), run_id)
     if not _layer_done(done, "report", REPORT_TABLES):
         audit = Audit(wh, run_id, "report")
-        fact = wh.read("gold", "fact_sales")
-        dim_c = wh.read("gold", "dim_customer_info")
-        dim_p = wh.read("gold", "dim_product_info")
+        gold_now = wh.current_layer("gold")
+        fact = wh.read_parts(gold_now["fact_sales"])
+        dim_c = wh.read_parts(gold_now["dim_customer_info"])
+        dim_p = wh.read_parts(gold_now["dim_product_info"])
         snaps = []
         for name, df in [
             ("customer_report", reports.customer_report(fact, dim_c, as_of)),

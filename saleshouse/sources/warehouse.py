@@ -142,12 +142,16 @@ class Warehouse:
 
     def published_by_run(self, run_id: str) -> dict[tuple[str, str], Snapshot]:
         """The last version of every table a run published, from one read of the log."""
-        rows = (
-            self._log()
-            .filter(F.col("run_id") == run_id)
-            .select("layer", "table_name", "snapshot", "path", "row_count", "published_at")
-            .collect()
-        )
+        return self._latest_versions(self._log().filter(F.col("run_id") == run_id))
+
+    def current_layer(self, layer: str) -> dict[str, Snapshot]:
+        """The current version of every table of a layer, from one read of the log."""
+        latest = self._latest_versions(self._log().filter(F.col("layer") == layer))
+        return {table: snap for (_, table), snap in latest.items()}
+
+    def _latest_versions(self, log_rows: DataFrame) -> dict[tuple[str, str], Snapshot]:
+        # One log row per data folder of a version: a few rows per table, collected once.
+        rows = log_rows.select("layer", "table_name", "snapshot", "path", "row_count", "published_at").collect()
         latest: dict[tuple[str, str], tuple] = {}
         for r in rows:
             key, stamp = (r["layer"], r["table_name"]), (r["published_at"], r["snapshot"])
