@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.llm import boosted_trees, pu_toxicity, rule_ledger, trie_bpe
+from saleshouse.llm import boosted_trees, huffman, packing, pu_toxicity, rule_ledger, trie_bpe
+from saleshouse.llm.storage import shared_folder
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -49,3 +50,16 @@ def quality_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's rule measurements, failure bits and verdict."""
     rows = rule_ledger.verdicts(read(spark, base_dir, "documents"))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
+
+
+def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the whole corpus as Huffman-coded token files and lists what reading them gives."""
+    folder = shared_folder(spark, "token-corpus")
+    huffman.write_corpus(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2, folder)
+    return huffman.read_corpus(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Packs all documents into sequences of 1,024 tokens and lists the pieces."""
+    pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 0)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
