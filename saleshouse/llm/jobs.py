@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.llm import boosted_trees, huffman, packing, pu_toxicity, rule_ledger, trie_bpe
+from saleshouse.llm import boosted_trees, huffman, packing, pivot_search, pu_toxicity, rule_ledger, simhash, trie_bpe
 from saleshouse.llm.storage import shared_folder
 
 
@@ -63,3 +63,13 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packs all documents into sequences of 1,024 tokens and lists the pieces."""
     pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 0)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of near duplicates it belongs to."""
+    return simhash.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def top_inner_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best matches of every 50th vector among all others, by integer inner product."""
+    return pivot_search.top_products(read(spark, base_dir, "embeddings"))
