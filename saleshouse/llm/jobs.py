@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.llm import boosted_trees, huffman, packing, pivot_search, pu_toxicity, rule_ledger, simhash, trie_bpe
+from saleshouse.llm import boosted_trees, huffman, packing, pivot_search, pu_toxicity, repeated_passages, rule_ledger, simhash, trie_bpe
 from saleshouse.llm.storage import shared_folder
 
 
@@ -73,3 +73,10 @@ def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best matches of every 50th vector among all others, by integer inner product."""
     return pivot_search.top_products(read(spark, base_dir, "embeddings"))
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document the words it keeps after passages of earlier documents are removed."""
+    rows = repeated_passages.without_repeated_passages(read(spark, base_dir, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return rows.select(F.col("rest.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
