@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleshouse.llm import boosted_trees, huffman, packing, pivot_search, pu_toxicity, repeated_passages, rule_ledger, simhash, trie_bpe
+from saleshouse.llm import (
+    boosted_trees, huffman, packing, pivot_search, pseudonyms, pu_toxicity, repeated_passages, rule_ledger, simhash, trie_bpe,
+)
 from saleshouse.llm.storage import shared_folder
 
 
@@ -80,3 +82,13 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = repeated_passages.without_repeated_passages(read(spark, base_dir, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return rows.select(F.col("rest.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of all pseudonyms, from the session setting ``saleshouse.pseudonymKey``."""
+    return spark.conf.get("saleshouse.pseudonymKey", "change-me")
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with format-preserving pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymised(read(spark, base_dir, "documents"), pseudonym_key(spark))
