@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleshouse.llm.storage import remove, written
-from saleshouse.llm.words import library_encoder, text_blocks
+from saleshouse.llm.words import id_type, library_encoder, text_blocks
 
 LONGEST_CODE = 16
 STRIDE = 512
@@ -99,12 +99,12 @@ def unpack_bits(stream: bytes, offsets: np.ndarray, n: int, table: tuple[np.ndar
     return out.T.reshape(-1)[:n] if n > STRIDE else out[:n].T.reshape(-1)
 
 
-def _token_rows(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def _token_rows(docs: DataFrame, tokenizer_file: str, end_id: int, kind_of_id: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], kind_of_id).tobytes()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer_file)
+        encoder = library_encoder(tokenizer_file, kind_of_id)
         for batch in batches:
             for part, texts in text_blocks(batch):
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": pa.array([x + end for x in encoder.encode(texts)], pa.binary())})
@@ -112,12 +112,12 @@ def _token_rows(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(tokens, f"doc_id {kind}, ids binary")
 
 
-def _counts(rows: DataFrame) -> np.ndarray:
+def _counts(rows: DataFrame, kind_of_id: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
-                own = np.bincount(np.frombuffer(b"".join(batch.column("ids")[i : i + 1000].to_pylist()), "<u4"))
+                own = np.bincount(np.frombuffer(b"".join(batch.column("ids")[i : i + 1000].to_pylist()), kind_of_id))
                 if len(own) > len(total):
                     own, total = total, own
                 total[: len(own)] += own
@@ -137,8 +137,10 @@ def write_corpus(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str)
     ``doc_id`` lie next to each other, those with NULL come first; other columns are left out.  The
     driver sees one count per vocabulary entry."""
     spark = docs.sparkSession
-    staged, staged_path = written(_token_rows(docs, tokenizer_file, end_id), "token-ids")
-    lengths = code_lengths(_counts(staged))
+    kind = id_type(tokenizer_file)
+    width = np.dtype(kind).itemsize
+    staged, staged_path = written(_token_rows(docs, tokenizer_file, end_id, kind), "token-ids")
+    lengths = code_lengths(_counts(staged, kind))
     codes = canonical_codes(lengths)
     id_kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -146,12 +148,12 @@ def write_corpus(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str)
         start, docs_of, rows, size = 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(rows), "<u4")
+            ids = np.frombuffer(b"".join(rows), kind)
             bits, offsets = pack_bits(ids, lengths, codes)
             return pa.record_batch({
                 "part": pa.array([part], pa.int32()), "start": pa.array([start], pa.int64()),
                 "doc_ids": pa.array([docs_of], pa.list_(batch.schema.field("doc_id").type)),
-                "n_tokens": pa.array([[len(r) // 4 for r in rows]], pa.list_(pa.int64())),
+                "n_tokens": pa.array([[len(r) // width for r in rows]], pa.list_(pa.int64())),
                 "offsets": pa.array([offsets], pa.list_(pa.int64())), "bits": pa.array([bits], pa.binary()),
             })
 
@@ -160,7 +162,7 @@ def write_corpus(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 docs_of.append(doc_id)
                 rows.append(ids.as_py())
-                size += len(rows[-1]) // 4
+                size += len(rows[-1]) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     start, docs_of, rows, size = start + size, [], [], 0

@@ -12,8 +12,8 @@ import pyarrow as pa
 BLOCK_CHARS = 4_000_000
 """Texts are processed in blocks of about this many characters, which bounds a task's memory."""
 
-CACHED_WORDS = 600_000
-"""Distinct words whose ids a worker keeps; a full cache is emptied, which costs time only."""
+CACHED_WORDS = 300_000
+"""Distinct words after which a worker's cache begins anew; words used again are carried over."""
 
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -53,7 +53,7 @@ def is_separable(key: str) -> bool:
 
 
 class CachedEncoder:
-    """Encodes whole texts to ids (little-endian unsigned 32-bit) and encodes equal words once.
+    """Encodes whole texts to the bytes of their ids and encodes equal words once.
 
     ``encode_all`` maps pieces of text to their ids.  It must not join text over a single white
     space between other characters.  Texts with runs of white space are encoded as a whole.
@@ -62,14 +62,16 @@ class CachedEncoder:
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], cached_words: int = CACHED_WORDS):
         self.encode_all, self.cached_words = encode_all, cached_words
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         keys = [spaced_words(t) for t in texts]
-        distinct = set().union(*keys)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > self.cached_words:
-            self.known.clear()
-            new = distinct
+        if len(self.known) > self.cached_words:
+            self.known, self.older = {}, self.known
+        new = set().union(*keys).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
         words = [k for k in new if is_separable(k)]
         self.known.update(dict.fromkeys(new))
         self.known.update(zip(words, self.encode_all([word_of(k) for k in words])))
@@ -83,17 +85,28 @@ class CachedEncoder:
         return out
 
 
-@functools.lru_cache(maxsize=2)
-def library_encoder(tokenizer_file: str) -> CachedEncoder:
-    """An encoder for a file of the tokenizers library, kept for the worker's later tasks."""
+def _tokenizer(tokenizer_file: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+@functools.lru_cache(maxsize=8)
+def id_type(tokenizer_file: str) -> str:
+    """The smallest little-endian type that holds all ids of a vocabulary."""
+    return "<u2" if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+@functools.lru_cache(maxsize=2)
+def library_encoder(tokenizer_file: str, kind: str = "<u4") -> CachedEncoder:
+    """An encoder for a file of the tokenizers library, kept for the worker's later tasks."""
+    tokenizer = _tokenizer(tokenizer_file)
 
     def encode_all(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return CachedEncoder(encode_all)
