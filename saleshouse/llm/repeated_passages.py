@@ -124,48 +124,48 @@ def earliest_holders(codes: np.ndarray, sizes: np.ndarray, holder: np.ndarray) -
     return least[np.searchsorted(ranges, low)]
 
 
+ASKED, KNOWN, SHARED = 0, 1, 2
+
+
 def _anchor_rows(docs: DataFrame, blocks: int) -> DataFrame:
-    """Anchors by bucket and block.  An anchor that several documents of a batch share is known to
-    recur: its places are spread over buckets, and only one of them asks for the others' sake."""
+    """The anchors of all pieces with the block of their document, by bucket.
+
+    An anchor that one document of a batch holds is ASKED about in its bucket.  One that several hold
+    is KNOWN to recur: its places are spread over all buckets, and its own bucket gets one SHARED row
+    for the other batches, so that very common anchors stay few there."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_blocks(batch):
-                p, order = cut(texts), part.column("order").to_numpy()
+                p = cut(texts)
                 if not len(p.first):
                     continue
-                block = part.column("block").to_numpy().astype(np.int64)[p.owner[p.first]]
-                own = order[p.owner[p.first]]
-                anchors, where = np.unique(p.anchor, return_inverse=True)
-                low, high = np.full(len(anchors), LAST), np.full(len(anchors), -LAST)
-                np.minimum.at(low, where, own)
-                np.maximum.at(high, where, own)
+                document = p.owner[p.first]
+                block = part.column("block").to_numpy().astype(np.int64)[document]
+                anchors, once, where = np.unique(p.anchor, return_index=True, return_inverse=True)
+                low, high = np.full(len(anchors), LAST), np.full(len(anchors), -1)
+                np.minimum.at(low, where, document)
+                np.maximum.at(high, where, document)
                 shared = low < high
-                pick = np.flatnonzero(shared[where])
-                once = np.unique(where, return_index=True)[1]
-                ask = once[~shared[where[once]]]
-                one = once[shared[where[once]]]
-                sent = [(pick, 1, p.anchor[pick] + block[pick]), (ask, 0, p.anchor[ask]), (one, 2, p.anchor[one])]
-                for which, kind, spread in sent:
-                    for code, at in _groups(spread % blocks * blocks + block[which]):
-                        at = which[at]
-                        yield pa.record_batch({
-                            "bucket": pa.array([code // blocks], pa.int64()), "block": pa.array([code % blocks], pa.int64()), "kind": pa.array([kind], pa.int32()),
-                            "anchors": pa.array([np.unique(p.anchor[at]).tobytes()], pa.binary()), "owners": pa.array([own[at].tobytes() if not kind else b""], pa.binary()),
-                        })
-
-    return docs.select("order", "block", "text").mapInArrow(rows, "bucket long, block long, kind int, anchors binary, owners binary")
+                known = np.flatnonzero(shared[where])
+                which = np.concatenate((once, known))
+                kind = np.concatenate((np.where(shared, SHARED, ASKED), np.full(len(known), KNOWN))).astype(np.int8)
+                bucket = (p.anchor[which] + np.where(kind == KNOWN, block[which], 0)) % blocks
+                sent = [(b, p.anchor[which[at]].tobytes(), block[which[at]].astype(np.int32).tobytes(), kind[at].tobytes()) for b, at in _groups(bucket)]
+                types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*sent), types)], ["bucket", "anchors", "blocks", "kinds"])
+
+    return docs.select("block", "text").mapInArrow(rows, "bucket long, anchors binary, blocks binary, kinds binary")
 
 
 def _recurring(table: pa.Table) -> pa.Table:
     """Of one bucket the anchors, by block, that more than one document holds."""
-    kind = table.column("kind").to_numpy()
-    sizes = np.array([len(a) // 8 for a in table.column("anchors").to_pylist()])
-    anchors, block, kinds = _long(table.column("anchors")), np.repeat(table.column("block").to_numpy(), sizes), np.repeat(kind, sizes)
-    asked = kinds != 1
-    values, where, n = np.unique(anchors[asked], return_inverse=True, return_counts=True)
-    found = n > 1
-    found[where[kinds[asked] == 2]] = True
+    anchors = _long(table.column("anchors"))
+    block, kind = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("blocks", np.int32), ("kinds", np.int8)))
+    asked = kind != KNOWN
+    _, where, n = np.unique(anchors[asked], return_inverse=True, return_counts=True)
+    found = n > 1  # each batch asks once
+    found[where[kind[asked] == SHARED]] = True
     yes = ~asked
     yes[asked] = found[where]
     anchors, block = anchors[yes], block[yes]
