@@ -41,6 +41,7 @@ class TrieBpe:
             return bytes(letters[c] for c in token)
 
         self.id_of = {as_bytes(t): i for t, i in spec["model"]["vocab"].items()}
+        self.code_of = {t: i.to_bytes(4, "little") for t, i in self.id_of.items()}
         self.longest = max(map(len, self.id_of))
         self.merge_rank: dict[tuple[bytes, bytes], int] = {}
         self.parts: dict[bytes, tuple[int, bytes, bytes]] = {}
@@ -53,7 +54,7 @@ class TrieBpe:
         self.words = regex.compile(WORD_PATTERN)
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self._apart: dict[tuple[bytes, bytes], bool] = {}
-        self._words: dict[bytes, bytes] = {}
+        self._words: dict[bytes | str, bytes] = {t: i.to_bytes(4, "little") for t, i in self.added.items()}
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int, float]]:
         """The tokens at one edge (1: left, 2: right) while the token is merged together: each with
@@ -71,22 +72,20 @@ class TrieBpe:
         Merges run by rank, equal ones from left to right, so a pair at the border merges if both
         of its tokens exist by then and neither was used up before.
         """
-        known = self._apart.get((left, right))
-        if known is None:
-            known = not any(
-                made_l < rank < used_l and made_r < rank <= used_r
-                for x, made_l, used_l in self._edge(left, 2)
-                for y, made_r, used_r in self._edge(right, 1)
-                if (rank := self.merge_rank.get((x, y))) is not None
-            )
-            if len(self._apart) > 2_000_000:
-                self._apart.clear()
-            self._apart[left, right] = known
-        return known
+        result = not any(
+            made_l < rank < used_l and made_r < rank <= used_r
+            for x, made_l, used_l in self._edge(left, 2)
+            for y, made_r, used_r in self._edge(right, 1)
+            if (rank := self.merge_rank.get((x, y))) is not None
+        )
+        if len(self._apart) > 2_000_000:
+            self._apart.clear()
+        self._apart[left, right] = result
+        return result
 
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of every word; one depth-first walk over the trie of the words."""
-        out, id_of, apart = {}, self.id_of, self.apart
+        out, code_of, known = {}, self.code_of, self._apart
         before = b""
         last: list[bytes] = [b""]  # the last token of each prefix of the current path
         ids: list[bytes] = [b""]  # and the prefix's ids
@@ -100,26 +99,36 @@ class TrieBpe:
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - self.longest), end):
                     token = word[start:end]
-                    if token in id_of and (not start or apart(last[start], token)):
-                        last.append(token)
-                        ids.append(ids[start] + id_of[token].to_bytes(4, "little"))
-                        break
+                    code = code_of.get(token)
+                    if code is None:
+                        continue
+                    if start:
+                        pair = last[start], token
+                        apart = known.get(pair)
+                        if not (self.apart(*pair) if apart is None else apart):
+                            continue
+                    last.append(token)
+                    ids.append(ids[start] + code)
+                    break
             out[word] = ids[-1]
             before = word
         return out
 
     def encode_all(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece of text; strings of added tokens become those tokens."""
-        split = []
+        split: list[list[bytes | str]] = []
         for piece in pieces:
-            spans = self.added_pattern.split(piece) if self.added_pattern and "<" in piece else [piece]
-            split.append([s if s in self.added else w.encode() for s in spans for w in ([s] if s in self.added else self.words.findall(s))])
-        words = {w for own in split for w in own if isinstance(w, bytes)}
+            if self.added_pattern and self.added_pattern.search(piece):
+                spans = self.added_pattern.split(piece)
+                split.append([x for s in spans for x in ([s] if s in self.added else [w.encode() for w in self.words.findall(s)])])
+            else:
+                split.append([w.encode() for w in self.words.findall(piece)])
+        words = set().union(*split) - self.added.keys()
         if len(self._words) + len(words) > CACHED_WORDS:
-            self._words.clear()
+            self._words = {t: i.to_bytes(4, "little") for t, i in self.added.items()}
         self._words |= self.encode_words(words - self._words.keys())
         ids = self._words
-        return [b"".join([ids[w] if isinstance(w, bytes) else self.added[w].to_bytes(4, "little") for w in own]) for own in split]
+        return [b"".join(map(ids.__getitem__, own)) for own in split]
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
