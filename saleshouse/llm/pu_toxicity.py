@@ -31,7 +31,7 @@ def word_set(text: str) -> set[bytes]:
     return set(text.lower().encode().translate(_TO_SPACE).split())
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, words: int, steps: int = 400, rate: float = 0.1, l2: float = 1e-4) -> np.ndarray:
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, words: int, steps: int = 400, rate: float = 0.1, l2: float = 3e-5) -> np.ndarray:
     """Weights of ``words`` words and, last, the intercept.
 
     Each document is an array of distinct word numbers.  When the corrected clean risk is negative,
@@ -52,7 +52,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         g = g_clean + np.where(is_p, prior * (p - 1) / n_p, 0) if clean >= 0 else -g_clean
         grad = np.bincount(index, g[row], words + 1) + l2 * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
-        w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        w -= rate * (1 - (t - 1) / steps) * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
     return w
 
 
@@ -99,6 +99,8 @@ def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS
     gain = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt((F.col("p") + F.col("u") + 5) / (n_p + n_u))
     words = [bytes(r[0]) for r in counts.where("p >= 3").orderBy(gain.desc(), "word").limit(VOCABULARY).select("word").collect()]
     rows = _word_numbers(sample, {w: i for i, w in enumerate(words)}).collect()
+    if not rows:
+        return intercept
     sides = [sorted((r.words for r in rows if r.toxic is side)) for side in (True, False)]
     weights = fit(*([np.array(d, int) for d in side] for side in sides), prior, len(words))
     return dict(zip([*words, b""], map(float, weights)))
