@@ -13,15 +13,11 @@ The checkpoint fixes the partitioning that both steps read, cuts the lineage of
 numbered, and lets a lost executor's work be recovered from shared storage instead of recomputed.
 The offset table has exactly one row per range partition, so its broadcast has a fixed bound.
 
-A table counted at no more than ``SINGLE_TASK_ROW_LIMIT`` rows (a product catalogue, a regional
-customer base) is numbered by one ordered window instead: one task sorting a bounded number of
-rows is cheaper than sampling, checkpointing and offsetting, and the count is the check that
-keeps larger tables on the distributed path.
+Tables of every size take this path, and nothing is cached, so each call sees its sources as they are.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,35 +32,9 @@ def _default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Largest row count numbered in a single task.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
-
-def dense_keys(
-    df: DataFrame,
-    order: list[Column],
-    key_name: str,
-    num_partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_ROW_LIMIT,
-) -> DataFrame:
+def dense_keys(df: DataFrame, order: list[Column], key_name: str, num_partitions: int | None = None) -> DataFrame:
     """Adds ``key_name`` numbering all rows 1..N in ``order`` (ties must be fully broken by the
-    caller, e.g. by ordering on every column, for the numbering to be deterministic).
-
-    The rows are persisted while they are counted, so the numbering reads them instead of
-    computing them again; a table above the limit is released once its checkpoint holds it.
-    """
-    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if rows.count() <= single_task_limit:
-        return rows.withColumn(key_name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    keyed = distributed_dense_keys(rows, order, key_name, num_partitions)
-    rows.unpersist()
-    return keyed
-
-
-def distributed_dense_keys(
-    df: DataFrame, order: list[Column], key_name: str, num_partitions: int | None = None
-) -> DataFrame:
-    """The range-partitioned numbering described above, for tables of any size."""
+    caller, e.g. by ordering on every column, for the numbering to be deterministic)."""
     spark = df.sparkSession
     staging_root(spark, default_root(spark) + "/_staging")
     n = num_partitions or _default_partitions(spark)

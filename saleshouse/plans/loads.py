@@ -22,7 +22,7 @@ from saleshouse.plans.quality import assert_strict_sales_dates
 from saleshouse.sources import feeds
 from saleshouse.sources.schemas import BRONZE_TABLES, LOAD_STAMP_COLUMN
 from saleshouse.sources.staging import staging_root
-from saleshouse.sources.warehouse import Warehouse, new_snapshot_id
+from saleshouse.sources.warehouse import Warehouse, append_record, new_snapshot_id, read_records
 
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint, "
@@ -44,10 +44,12 @@ class Audit:
         self.rows.append((self.run_id, self.layer, table, rows_in, rows_out, rejected, float(seconds), status, error, now))
 
     def save(self) -> None:
-        spark = self.warehouse.spark
-        spark.createDataFrame(self.rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.warehouse.root}/_audit"
-        )
+        append_record(self.warehouse.spark, self.rows, AUDIT_SCHEMA, f"{self.warehouse.root}/_audit")
+
+
+def read_audit(wh: Warehouse) -> DataFrame:
+    """All audit rows of a warehouse."""
+    return read_records(wh.spark, AUDIT_SCHEMA, f"{wh.root}/_audit")
 
 
 def _fail(audit: Audit, table: str, started: float, err: Exception) -> None:
@@ -115,9 +117,9 @@ def read_quarantine(wh: Warehouse) -> DataFrame:
 # --- silver ------------------------------------------------------------------------------------
 
 
-def read_layer(wh: Warehouse, layer: str) -> dict[str, DataFrame]:
-    """The six published tables of a layer (without their load stamp)."""
-    current = wh.current_layer(layer)
+def read_layer(wh: Warehouse, layer: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """The six published tables of a layer (without their load stamp), of one run if given."""
+    current = wh.current_layer(layer) if run_id is None else {t: s for (l, t), s in wh.published_by_run(run_id).items() if l == layer}
     return {t: wh.read_parts(current[t]).drop(LOAD_STAMP_COLUMN) for t in BRONZE_TABLES}
 
 
@@ -218,23 +220,21 @@ def warehouse_refresh(
     """Feed files through bronze, silver, gold and both reports, in that order.
 
     Restarting with the same ``run_id`` after a stop reuses every layer the run already
-    published and redoes only the rest; since layers are published whole, a stop can never
-    leave a half-written table, and the result equals one uninterrupted run.
+    published and redoes only the rest.  Each layer is built from the run's own tables, so the result
+    equals one uninterrupted run even if another load has published in between.
     """
     run_id = run_id or new_snapshot_id()
     done = wh.published_by_run(run_id)
     if not _layer_done(done, "bronze", BRONZE_TABLES):
         load_bronze(wh, lines, run_id)
     if not _layer_done(done, "silver", BRONZE_TABLES):
-        load_silver(wh, as_of, loaded_at, bronze=read_layer(wh, "bronze"), run_id=run_id)
+        load_silver(wh, as_of, loaded_at, bronze=read_layer(wh, "bronze", run_id), run_id=run_id)
     if not _layer_done(done, "gold", GOLD_TABLES):
-        build_gold(wh, read_layer(wh, "silver"), run_id)
+        build_gold(wh, read_layer(wh, "silver", run_id), run_id)
     if not _layer_done(done, "report", REPORT_TABLES):
         audit = Audit(wh, run_id, "report")
-        gold_now = wh.current_layer("gold")
-        fact = wh.read_parts(gold_now["fact_sales"])
-        dim_c = wh.read_parts(gold_now["dim_customer_info"])
-        dim_p = wh.read_parts(gold_now["dim_product_info"])
+        own = wh.published_by_run(run_id)
+        fact, dim_c, dim_p = (wh.read_parts(own["gold", t]) for t in ("fact_sales", "dim_customer_info", "dim_product_info"))
         snaps = []
         for name, df in [
             ("customer_report", reports.customer_report(fact, dim_c, as_of)),

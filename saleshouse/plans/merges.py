@@ -75,7 +75,7 @@ class BucketedTable:
         rebuilt = recompute(combined)
         written = self.warehouse.write_buckets(rebuilt, self.layer, self.name, BUCKET, touched)
         version = written.with_parts(sorted(kept_parts + list(written.parts)))
-        self.warehouse.publish([version], batch_id)
+        self.warehouse.publish([version], batch_id, based_on={self.name: snap and snap.snapshot})
         return version
 
 
@@ -185,13 +185,16 @@ def append_fact_lines(wh: Warehouse, new_sales: DataFrame, run_id: str = "") ->
     version and the stored customer rows) and are written as a new segment; the published fact
     becomes the earlier segments plus this one.  Keys of existing lines are left unchanged, so
     a customer or product first seen in the new lines gets a NULL key until the next full build.
+    A delivery whose ``run_id`` is already part of the fact is not added again.
     """
     fact = wh.current("gold", "fact_sales")
+    if run_id and fact is not None and wh.current("gold", "fact_sales", run_id) is not None:
+        return fact
     if fact is None:
         raise LookupError("the sales fact must be built once before lines can be appended")
     dim_p = wh.read("gold", "dim_product_info")
     dim_c = wh.read("gold", "dim_customer_info")
     segment = wh.write(gold.fact_sales(new_sales, dim_p, dim_c), "gold", "fact_sales")
     version = Snapshot("gold", "fact_sales", new_snapshot_id(), tuple(fact.parts) + tuple(segment.parts))
-    wh.publish([version], run_id)
+    wh.publish([version], run_id, based_on={"fact_sales": fact.snapshot})
     return version

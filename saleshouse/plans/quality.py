@@ -184,7 +184,12 @@ def bronze_profile(bronze: dict[str, DataFrame]) -> DataFrame:
         F.count_if(F.col("blank")).alias("blank_count"),
         F.count_distinct("value").alias("distinct_count"),
     )
-    return profile.select("table_name", "column_name", "row_count", "null_count", "blank_count", "distinct_count")
+    # An empty table has no cells, so the columns come from the schemas.
+    columns = [(name, f.name) for name in BRONZE_TABLES for f in bronze_schema(name).fields]
+    every = bronze[BRONZE_TABLES[0]].sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    return every.join(profile, ["table_name", "column_name"], "left").na.fill(0).select(
+        "table_name", "column_name", "row_count", "null_count", "blank_count", "distinct_count"
+    )
 
 
 def repeated_sales_lines(crm_sales_details: DataFrame) -> DataFrame:

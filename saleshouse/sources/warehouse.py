@@ -2,18 +2,20 @@
 
 Every write of a table goes to a new snapshot folder ``<root>/<layer>/<table>/snapshot=<id>``.
 Spark's file commit makes the folder's files visible only when the write job succeeds, and the
-snapshot becomes the table's current content only when rows naming it are appended to the
-publication log ``<root>/_published``.  A published version lists one or more data folders
+snapshot becomes the table's current content only when a record naming it appears in the
+publication log ``<root>/_published``.  Each record is a folder of its own, so jobs that publish at
+the same time never touch each other's files.  A published version lists one or more data folders
 ("parts"): a full rewrite has one part, a table merged bucket by bucket keeps the folders of
 untouched buckets and lists new folders for the buckets it rewrote, and an incrementally grown
 fact lists its earlier segments plus the new one.  Several tables published in one call are named in one
-log append, which commits as one job, so a star schema switches to new dimensions and fact at
+record, which commits as one job, so a star schema switches to new dimensions and fact at
 once.  A failed or interrupted write therefore never replaces a complete table, and readers
 always see the last complete snapshot.  Snapshots are never rewritten in place; earlier ones stay
 readable for audits and rollbacks until an operator retires them.
 
-Published tables are also registered in the session catalog as ``<layer>.<table>``, so ad-hoc SQL
-can query them by name.
+The tables of the session's own warehouse are also views ``<layer>.<table>`` over all folders of their
+current version, so ad-hoc SQL can query them by name; ``register_all`` brings the names into a new
+session.  Stores under another root leave those names alone.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROOT_SETTING = "saleshouse.warehouse"
@@ -42,6 +44,23 @@ def default_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/saleshouse"
 
 
+class ConflictError(RuntimeError):
+    """Another job has published a table since this one read it."""
+
+
+def append_record(spark: SparkSession, rows: list[tuple], schema: str, log: str) -> None:
+    """Adds rows to a log as one new folder, which other writers never touch."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{log}/{new_snapshot_id()}")
+
+
+def read_records(spark: SparkSession, schema: str, log: str) -> DataFrame:
+    """All complete records of a log; none if it has not been written yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(log)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(log)
+
+
 def new_snapshot_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -74,8 +93,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
-        # An empty append creates the publication log on first use and changes nothing after.
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        self.names_tables = self.root == default_root(spark)
 
     @property
     def log_path(self) -> str:
@@ -110,15 +128,29 @@ class Warehouse:
         parts = tuple((f"{path}/{bucket_col}={b}", int(counts[f"b{b}"])) for b in buckets)
         return Snapshot(layer, table, snap, parts, time.monotonic() - started)
 
-    def publish(self, snapshots: list[Snapshot], run_id: str = "") -> None:
-        """Makes the snapshots current, all in one log append, and registers them by name."""
+    def publish(self, snapshots: list[Snapshot], run_id: str = "", based_on: dict[str, str | None] | None = None) -> None:
+        """Makes the snapshots current, all in one record, and shows them under their names.
+
+        ``based_on`` gives, by table name, the version that a new one was derived from; if another
+        job has replaced it meanwhile, nothing is published and ``ConflictError`` is raised."""
         if not snapshots:
             return
+        for s in snapshots if based_on else []:
+            now = self.current(s.layer, s.table_name)
+            if (now and now.snapshot) != based_on[s.table_name]:
+                raise ConflictError(f"{s.layer}.{s.table_name} was published by another job; merge again")
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(s.layer, s.table_name, s.snapshot, p, n, run_id, now) for s in snapshots for p, n in s.parts]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        for s in snapshots:
-            self._register(s.layer, s.table_name, [p for p, _ in s.parts])
+        append_record(self.spark, rows, LOG_SCHEMA, self.log_path)
+        for s in snapshots if self.names_tables else []:
+            self._register(s)
+
+    def register_all(self) -> list[Snapshot]:
+        """Shows every published table under its name, also in a session that did not build it."""
+        tables = list(self._latest_versions(self._log()).values())
+        for snap in tables:
+            self._register(snap)
+        return tables
 
     def write_and_publish(self, df: DataFrame, layer: str, table: str, run_id: str = "") -> Snapshot:
         snap = self.write(df, layer, table)
@@ -126,19 +158,14 @@ class Warehouse:
         return snap
 
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return read_records(self.spark, LOG_SCHEMA, self.log_path)
 
     def current(self, layer: str, table: str, run_id: str | None = None) -> Snapshot | None:
         """The last published version of a table (of one run when ``run_id`` is given)."""
         rows = self._log().filter((F.col("layer") == layer) & (F.col("table_name") == table))
         if run_id is not None:
             rows = rows.filter(F.col("run_id") == run_id)
-        last = rows.orderBy(F.col("published_at").desc(), F.col("snapshot").desc()).limit(1).collect()
-        if not last:
-            return None
-        version = last[0]["snapshot"]
-        parts = rows.filter(F.col("snapshot") == version).select("path", "row_count").collect()
-        return Snapshot(layer, table, version, tuple(sorted((r["path"], r["row_count"]) for r in parts)))
+        return self._latest_versions(rows).get((layer, table))
 
     def published_by_run(self, run_id: str) -> dict[tuple[str, str], Snapshot]:
         """The last version of every table a run published, from one read of the log."""
@@ -150,19 +177,14 @@ class Warehouse:
         return {table: snap for (_, table), snap in latest.items()}
 
     def _latest_versions(self, log_rows: DataFrame) -> dict[tuple[str, str], Snapshot]:
-        # One log row per data folder of a version: a few rows per table, collected once.
-        rows = log_rows.select("layer", "table_name", "snapshot", "path", "row_count", "published_at").collect()
-        latest: dict[tuple[str, str], tuple] = {}
-        for r in rows:
-            key, stamp = (r["layer"], r["table_name"]), (r["published_at"], r["snapshot"])
-            if key not in latest or stamp > latest[key]:
-                latest[key] = stamp
-        parts: dict[tuple[str, str], list] = {}
-        for r in rows:
-            key = (r["layer"], r["table_name"])
-            if (r["published_at"], r["snapshot"]) == latest[key]:
-                parts.setdefault(key, []).append((r["path"], r["row_count"]))
-        return {k: Snapshot(k[0], k[1], latest[k][1], tuple(sorted(v))) for k, v in parts.items()}
+        """The newest version of each table; only its data folders reach the driver, however long the log."""
+        version = F.struct("published_at", "snapshot")
+        newest = F.max(version).over(Window.partitionBy("layer", "table_name"))
+        rows = log_rows.withColumn("newest", newest).filter(version == F.col("newest")).select("layer", "table_name", "snapshot", "path", "row_count")
+        parts: dict[tuple[str, str, str], list] = {}
+        for r in rows.collect():
+            parts.setdefault((r["layer"], r["table_name"], r["snapshot"]), []).append((r["path"], r["row_count"]))
+        return {k[:2]: Snapshot(*k, tuple(sorted(v))) for k, v in parts.items()}
 
     def read(self, layer: str, table: str) -> DataFrame:
         snap = self.current(layer, table)
@@ -173,12 +195,8 @@ class Warehouse:
     def read_parts(self, snap: Snapshot) -> DataFrame:
         return self.spark.read.parquet(*[p for p, _ in snap.parts])
 
-    def _register(self, layer: str, table: str, paths: list[str]) -> None:
-        spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        if len(paths) == 1:
-            spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-            spark.sql(f"CREATE TABLE `{layer}`.`{table}` USING parquet LOCATION '{paths[0]}'")
-        else:
-            # A version spread over several folders is exposed as a view over all of them.
-            spark.read.parquet(*paths).createOrReplaceTempView(f"{layer}_{table}")
+    def _register(self, snap: Snapshot) -> None:
+        """Replaces the view of a table by one over all folders of the given version."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{snap.layer}`")
+        folders = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p, _ in snap.parts)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{snap.layer}`.`{snap.table_name}` AS {folders}")

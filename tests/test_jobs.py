@@ -229,11 +229,19 @@ def test_dense_keys_match_a_global_numbering(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("a"), (F.col("id") % 3).alias("b"))
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
     want = sorted((r["a"], r["b"]) for r in df.collect())
-    for limit in (0, 10_000):
-        keyed = dense_keys(df, order, "k", num_partitions=7, single_task_limit=limit)
-        got = [(r["a"], r["b"], r["k"]) for r in keyed.orderBy("k").collect()]
-        assert [(a, b) for a, b, _ in got] == want
-        assert [k for _, _, k in got] == list(range(1, 5001))
+    keyed = dense_keys(df, order, "k", num_partitions=7)
+    got = [(r["a"], r["b"], r["k"]) for r in keyed.orderBy("k").collect()]
+    assert [(a, b) for a, b, _ in got] == want
+    assert [k for _, _, k in got] == list(range(1, 5001))
+
+
+def test_dimensions_follow_a_replaced_source(spark, scratch):
+    from saleshouse.operators.keys import dense_keys
+
+    path = f"{scratch}/replaced"
+    for n in (9, 4):
+        spark.range(n).write.mode("overwrite").parquet(path)
+        assert dense_keys(spark.read.parquet(path), [F.col("id")], "k").count() == n
 
 
 def test_results_survive_repartitioning(spark, tiny):

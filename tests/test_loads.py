@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from saleshouse.plans import loads
 from saleshouse.plans.quality import StrictDateError
 from saleshouse.sources.tables import read_all_bronze, read_feed_lines_table
-from saleshouse.sources.warehouse import Warehouse
+from saleshouse.sources.warehouse import ConflictError, Warehouse
 
 AS_OF, LOADED = date(2015, 7, 1), datetime(2015, 7, 1, 6, 0, 0)
 
@@ -29,6 +30,7 @@ def test_bronze_load_counts_and_quarantine(spark, wh, tiny):
         assert wh.read("bronze", table).count() == r["rows_loaded"]
     quarantined = loads.read_quarantine(wh).count()
     assert quarantined == sum(r["rows_rejected"] for r in audit.values()) > 0
+    wh.register_all()
     assert spark.table("bronze.crm_sales_details").count() == audit["crm_sales_details"]["rows_loaded"]
 
 
@@ -60,7 +62,7 @@ def test_failed_load_keeps_previous_tables_and_records_the_error(spark, wh, tiny
     with pytest.raises(StrictDateError):
         loads.load_silver(wh, AS_OF, LOADED, bronze=bad, strict=True)
     assert wh.current("silver", "crm_sales_details") == before
-    audit = spark.read.parquet(f"{wh.root}/_audit").filter("status = 'failed'").collect()
+    audit = loads.read_audit(wh).filter("status = 'failed'").collect()
     assert audit and "sls_order_dt" in audit[0]["error"]
 
 
@@ -83,3 +85,40 @@ def test_refresh_restarts_without_duplicates(spark, wh, tiny):
     fresh = sorted(tuple(r) for r in loads.warehouse_refresh(wh, lines, AS_OF, LOADED, run_id="r2").collect())
     assert first == again == fresh
     assert len(first) == 17
+
+
+def test_a_restart_reads_its_own_tables_after_another_load(spark, wh, tiny, monkeypatch):
+    lines = read_feed_lines_table(spark, tiny)
+    whole = sorted(tuple(r) for r in loads.warehouse_refresh(wh, lines, AS_OF, LOADED, run_id="whole").collect())
+    with monkeypatch.context() as m:
+        m.setattr(loads, "build_gold", lambda *a: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            loads.warehouse_refresh(wh, lines, AS_OF, LOADED, run_id="stopped")
+    loads.warehouse_refresh(wh, lines.limit(50), AS_OF, LOADED, run_id="other")
+    resumed = loads.warehouse_refresh(wh, lines, AS_OF, LOADED, run_id="stopped")
+    assert sorted(tuple(r) for r in resumed.collect()) == whole
+
+
+def test_concurrent_publications_all_arrive(spark, wh):
+    def publish(i):
+        wh.write_and_publish(spark.range(i + 1), "bronze", f"t{i}", f"run{i}")
+        audit = loads.Audit(wh, f"run{i}", "bronze")
+        audit.add(f"t{i}")
+        audit.save()
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(publish, range(12)))
+    assert {t: s.row_count for t, s in wh.current_layer("bronze").items()} == {f"t{i}": i + 1 for i in range(12)}
+    assert loads.read_audit(wh).count() == 12
+
+
+def test_names_show_all_folders_and_private_stores_leave_them_alone(spark, scratch):
+    main = Warehouse(spark)
+    first = main.write_and_publish(spark.range(5), "gold", "named")
+    more = main.write(spark.range(3), "gold", "named")
+    main.publish([more.with_parts(first.parts + more.parts)], based_on={"named": first.snapshot})
+    assert spark.table("gold.named").count() == 8
+    Warehouse(spark, f"{scratch}/private").write_and_publish(spark.range(1), "gold", "named")
+    assert spark.table("gold.named").count() == 8
+    with pytest.raises(ConflictError):
+        main.publish([more], based_on={"named": first.snapshot})
