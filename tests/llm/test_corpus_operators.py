@@ -163,7 +163,7 @@ def test_quality_trees_learn_held_out_labels(spark, empty):
 def test_toxicity_learns_from_positives_and_unlabelled(spark, empty):
     """Made-up insults stand for toxic words."""
     rng = random.Random(2)
-    words = [f"w{i}" for i in range(200)]
+    words = [f"w{i}" for i in range(3000)]
     text = lambda bad: " ".join(rng.choices(words, k=40) + (rng.sample(["grumbol", "snarfle", "blixt"], 2) if bad else []))
     docs = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(600)] + [(600, None)], "doc_id long, text string")
     labels = docs.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 5 = 0) AS label")
