@@ -21,7 +21,10 @@ UNLABELLED_ROWS = 20_000
 """Most toxic and unlabelled documents the model is fitted on; a hash of the id picks them."""
 
 VOCABULARY = 4_000
-"""Words with a weight: those whose rate among toxic texts stands out most."""
+"""Most words with a weight: those whose rate among toxic texts stands out most."""
+
+LEAST_SCORE = 4.0
+"""Standard errors by which a word's rate must stand out; below that, words would only add noise."""
 
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() or b == 39 else 32 for b in range(256))
 
@@ -96,8 +99,10 @@ def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.union(others)), "doc_id")
     n_p, n_u = max(chosen.count(), 1), max(others.count(), 1)
     counts = _distinct_words(sample).groupBy("word").agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
-    gain = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt((F.col("p") + F.col("u") + 5) / (n_p + n_u))
-    words = [bytes(r[0]) for r in counts.where("p >= 3").orderBy(gain.desc(), "word").limit(VOCABULARY).select("word").collect()]
+    rate = (F.col("p") + F.col("u")) / (n_p + n_u)
+    score = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(rate * (1.0001 - rate) * (1 / n_p + 1 / n_u))  # in standard errors
+    telling = counts.where((F.col("p") >= 3) & (score >= LEAST_SCORE)).orderBy(score.desc(), "word").limit(VOCABULARY)
+    words = [bytes(r[0]) for r in telling.select("word").collect()]
     rows = _word_numbers(sample, {w: i for i, w in enumerate(words)}).collect()
     if not rows:
         return intercept

@@ -56,13 +56,22 @@ class CachedEncoder:
     """Encodes whole texts to the bytes of their ids and encodes equal words once.
 
     ``encode_all`` maps pieces of text to their ids.  It must not join text over a single white
-    space between other characters.  Texts with runs of white space are encoded as a whole.
+    space between other characters, nor a letter or digit with a full stop or comma after it.  Texts with
+    runs of white space are encoded as a whole.
     """
 
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], cached_words: int = CACHED_WORDS):
         self.encode_all, self.cached_words = encode_all, cached_words
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def _ends(self, key: str) -> bytes | None:
+        """Ids of a word with a mark at its end, from those of both."""
+        stem, mark = self.known[key[:-1]], key[-1]
+        if mark not in self.marks:
+            self.marks[mark] = self.encode_all([mark])[0]
+        return stem if stem is None else stem + self.marks[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         keys = [spaced_words(t) for t in texts]
@@ -72,9 +81,13 @@ class CachedEncoder:
         again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
+        marked = [k for k in new if k[-1:] in (".", ",") and k[-2:-1].isalnum()]
+        new.difference_update(marked)
+        new.update({k[:-1] for k in marked}.difference(self.known))
         words = [k for k in new if is_separable(k)]
         self.known.update(dict.fromkeys(new))
         self.known.update(zip(words, self.encode_all([word_of(k) for k in words])))
+        self.known.update({k: self._ends(k) for k in marked})
         ids_of = self.known.__getitem__
         out = []
         for text, own in zip(texts, keys):

@@ -165,10 +165,10 @@ def test_toxicity_learns_from_positives_and_unlabelled(spark, empty):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(3000)]
     text = lambda bad: " ".join(rng.choices(words, k=40) + (rng.sample(["grumbol", "snarfle", "blixt"], 2) if bad else []))
-    docs = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(600)] + [(600, None)], "doc_id long, text string")
-    labels = docs.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 5 = 0) AS label")
+    docs = spark.createDataFrame([(i, text(i % 5 == 0)) for i in range(2500)] + [(2500, None)], "doc_id long, text string")
+    labels = docs.where("doc_id < 2000").selectExpr("doc_id", "int(doc_id % 5 = 0) AS label")
     scores = {r.doc_id: r.score for r in pu_toxicity.score(docs, pu_toxicity.train(docs, labels)).collect()}
-    assert np.mean([(scores[i] >= 0.5) == (i % 5 == 0) for i in range(400, 600)]) > 0.97
+    assert np.mean([(scores[i] >= 0.5) == (i % 5 == 0) for i in range(2000, 2500)]) > 0.97
     assert all(r.score < 0.01 for r in pu_toxicity.score(docs, pu_toxicity.train(docs, labels.limit(0))).collect())
     assert pu_toxicity.score(empty, pu_toxicity.train(empty, labels)).count() == 0
 
