@@ -38,6 +38,11 @@ def star_from_tables(spark: SparkSession, base_dir: str, as_of: date | None = No
     return gold.build_star(silver_from_tables(spark, base_dir, as_of))
 
 
+def amounts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact's lines without surrogate keys."""
+    return gold.fact_amounts(silver_from_tables(spark, base_dir))
+
+
 # --- silver ------------------------------------------------------------------------------------
 
 
@@ -118,23 +123,23 @@ def product_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yearly_cumulative_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.yearly_cumulative_sales(star_from_tables(spark, base_dir).fact)
+    return analyses.yearly_cumulative_sales(amounts_from_tables(spark, base_dir))
 
 
 def monthly_cumulative_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.monthly_cumulative_sales(star_from_tables(spark, base_dir).fact)
+    return analyses.monthly_cumulative_sales(amounts_from_tables(spark, base_dir))
 
 
 def monthly_running_sales_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.monthly_running_sales_by_year(star_from_tables(spark, base_dir).fact)
+    return analyses.monthly_running_sales_by_year(amounts_from_tables(spark, base_dir))
 
 
 def monthly_running_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.monthly_running_sales(star_from_tables(spark, base_dir).fact)
+    return analyses.monthly_running_sales(amounts_from_tables(spark, base_dir))
 
 
 def monthly_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.monthly_order_value(star_from_tables(spark, base_dir).fact)
+    return analyses.monthly_order_value(amounts_from_tables(spark, base_dir))
 
 
 def product_yearly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,7 +355,7 @@ def customer_reactivation(spark: SparkSession, base_dir: str, as_of: date | None
 
 
 def order_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.order_size_distribution(star_from_tables(spark, base_dir).fact)
+    return analyses.order_size_distribution(amounts_from_tables(spark, base_dir))
 
 
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -142,6 +142,42 @@ def fact_sales(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
     return fact_lines(sales, dim_product, dim_customer)
 
 
+def _repeated(rows: DataFrame, key: str, count: str) -> DataFrame:
+    """Normalised keys that several rows share, with their number of rows."""
+    return rows.groupBy(match_key(key).alias("__k")).agg(F.count(F.lit(1)).alias(count)).filter(F.col(count) > 1)
+
+
+def fact_amounts(silver: dict[str, DataFrame]) -> DataFrame:
+    """The lines of the sales fact without their surrogate keys, for results that need neither.
+
+    A line is there as often as in the fact: once per product and customer row that it meets.  Only keys
+    that meet several rows are looked up, so both lookup sides stay small and no dimension is numbered.
+    """
+    one = F.lit(1).cast("long")
+    customers = silver["crm_cust_info"].select(F.col("cst_id").alias("__cid"), match_key("cst_key").alias("__k"))
+    customers = customers.join(_repeated(silver["erp_cust_az12"], "cid", "__d"), "__k", "left")
+    customers = customers.join(_repeated(silver["erp_loc_a101"], "cid", "__l"), "__k", "left")
+    per_customer = customers.groupBy("__cid").agg(
+        F.sum(F.coalesce("__d", one) * F.coalesce("__l", one)).alias("__customers")
+    ).filter(F.col("__customers") > 1)
+    products = silver["crm_prd_info"].filter(F.col("prd_end_dt").isNull())
+    products = products.select(match_key("prd_sl_key").alias("__pk"), match_key("prd_cat_id").alias("__k"))
+    products = products.join(_repeated(silver["erp_px_cat_g1v2"], "id", "__c"), "__k", "left")
+    per_product = products.groupBy("__pk").agg(F.sum(F.coalesce("__c", one)).alias("__products"))
+    per_product = per_product.filter(F.col("__products") > 1)
+    lines = silver["crm_sales_details"].withColumn("__pk", match_key("sls_prd_key")).join(per_product, "__pk", "left")
+    lines = lines.join(per_customer, F.col("sls_cust_id") == F.col("__cid"), "left")
+    copies = (F.coalesce("__products", one) * F.coalesce("__customers", one)).cast("int")
+    return lines.select(
+        F.col("sls_ord_num").alias("sales_order_number"),
+        F.col("sls_order_dt").alias("sales_order_date"),
+        F.col("sls_price").alias("price"),
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_sales").alias("total_sales"),
+        F.explode(F.array_repeat(F.lit(True), copies)).alias("__copy"),
+    ).drop("__copy")
+
+
 class StarSchema(NamedTuple):
     dim_customer: DataFrame
     dim_product: DataFrame

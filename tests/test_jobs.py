@@ -244,6 +244,14 @@ def test_dimensions_follow_a_replaced_source(spark, scratch):
         assert dense_keys(spark.read.parquet(path), [F.col("id")], "k").count() == n
 
 
+def test_amounts_are_the_lines_of_the_fact(spark, tiny):
+    from saleshouse import jobs
+
+    amounts = jobs.amounts_from_tables(spark, tiny)
+    fact = jobs.star_from_tables(spark, tiny).fact.select(amounts.columns)
+    assert rows(amounts) == rows(fact)
+
+
 def test_results_survive_repartitioning(spark, tiny):
     from saleshouse import jobs
     from saleshouse.plans import analyses as a
