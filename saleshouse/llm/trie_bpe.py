@@ -78,7 +78,7 @@ class TrieBpe:
             for y, made_r, used_r in self._edge(right, 1)
             if (rank := self.merge_rank.get((x, y))) is not None
         )
-        if len(self._apart) > 2_000_000:
+        if len(self._apart) > 600_000:
             self._apart.clear()
         self._apart[left, right] = result
         return result
