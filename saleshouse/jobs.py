@@ -365,3 +365,16 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_line_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.product_line_repairs(read_bronze(spark, base_dir, "crm_sales_details"))
+
+
+# --- for BI tools and merchandising ------------------------------------------------------------
+
+
+def sales_data_mart(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Publishes one flat sales table, ``gold.sales_data_mart``, and returns it."""
+    return loads.publish_data_mart(Warehouse(spark), star_from_tables(spark, base_dir, as_of))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_from_tables(spark, base_dir)
+    return analyses.products_bought_together(star.fact, star.dim_product)

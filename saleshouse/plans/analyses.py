@@ -528,3 +528,33 @@ def product_price_history(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         "product_key", "order_month", "lines", "quantity", "total_sales",
         unit_price.alias("unit_price"), "cost", margin.alias("margin_pct"),
     )
+
+
+def products_bought_together(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (lift).
+
+    Lines are reduced to one row per order and product first, so repeated lines pair only once.
+    """
+    held = fact.select("sales_order_number", "product_key").dropna().distinct()
+    orders_of = held.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
+    named = orders_of.join(dim_product.select("product_key", "product_name"), "product_key", "left")
+    other = held.select("sales_order_number", F.col("product_key").alias("other_product_key"))
+    pairs = (
+        held.join(other, "sales_order_number")
+        .filter(F.col("product_key") < F.col("other_product_key"))
+        .groupBy("product_key", "other_product_key")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    first = named.select("product_key", "product_name", F.col("orders").alias("product_orders"))
+    second = named.select(
+        F.col("product_key").alias("other_product_key"),
+        F.col("product_name").alias("other_product_name"),
+        F.col("orders").alias("other_product_orders"),
+    )
+    all_orders = held.agg(F.count_distinct("sales_order_number")).scalar()
+    by_chance = F.col("product_orders").cast("double") * F.col("other_product_orders")
+    return pairs.join(first, "product_key").join(second, "other_product_key").select(
+        "product_key", "other_product_key", "product_name", "other_product_name",
+        "orders_together", "product_orders", "other_product_orders",
+        (F.col("orders_together") * all_orders / by_chance).alias("lift"),
+    )

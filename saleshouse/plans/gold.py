@@ -189,3 +189,10 @@ def build_star(silver: dict[str, DataFrame]) -> StarSchema:
     dim_c = dim_customer_info(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dim_p = dim_product_info(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     return StarSchema(dim_c, dim_p, fact_sales(silver["crm_sales_details"], dim_p, dim_c))
+
+
+def sales_data_mart(star: StarSchema) -> DataFrame:
+    """Every line of the fact with all attributes of its customer and product, NULL where it has none."""
+    with_customer = star.fact.join(star.dim_customer, "customer_key", "left")
+    flat = with_customer.join(star.dim_product, "product_key", "left")
+    return flat.select(*FACT_COLUMNS, *DIM_CUSTOMER_COLUMNS, *DIM_PRODUCT_COLUMNS)

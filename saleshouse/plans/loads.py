@@ -106,6 +106,31 @@ def load_bronze(wh: Warehouse, lines: DataFrame, run_id: str | None = None) -> D
     return wh.spark.createDataFrame(rows, "table_name string, rows_loaded bigint, rows_rejected bigint, status string")
 
 
+def load_csv_folder(wh: Warehouse, folder: str, run_id: str | None = None) -> DataFrame:
+    """Loads all CSV files below ``folder`` into the bronze tables (see ``load_bronze``) and reports each
+    file: the rows loaded and rejected, or its data lines if its name fits no feed.
+
+    The report is stored as ``bronze._feed_files``.
+    """
+    run_id = run_id or new_snapshot_id()
+    lines = feeds.read_feed_folder(wh.spark, folder)
+    load_bronze(wh, lines, run_id)
+    own = wh.published_by_run(run_id)
+    bad = [p for t in BRONZE_TABLES for p, _ in own["bronze", f"_quarantine_{t}"].parts]
+    rejected = wh.spark.read.parquet(*bad).groupBy("file").agg(F.count(F.lit(1)).alias("__rejected"))
+    is_data = (F.col("line_no") != 1) & (feeds.line_text(F.col("line")) != "")
+    table, n = feeds.feed_table(F.col("file")), F.col("__lines")
+    wrong = F.coalesce("__rejected", F.lit(0).cast("long"))
+    files = lines.groupBy("file").agg(F.count_if(is_data).alias("__lines")).join(rejected, "file", "left").select(
+        "file",
+        table.alias("table_name"),
+        F.when(table.isNull(), 0).otherwise(n - wrong).alias("rows_loaded"),
+        F.when(table.isNull(), n).otherwise(wrong).alias("rows_rejected"),
+        F.when(table.isNull(), "unknown_file").otherwise("loaded").alias("status"),
+    )
+    return wh.read_parts(wh.write_and_publish(files, "bronze", "_feed_files", run_id))
+
+
 def read_quarantine(wh: Warehouse) -> DataFrame:
     parts = [wh.read("bronze", f"_quarantine_{t}") for t in BRONZE_TABLES]
     out = parts[0]
@@ -209,6 +234,11 @@ def build_gold(wh: Warehouse, silver_tables: dict[str, DataFrame] | None = None,
     return wh.spark.createDataFrame([(x.table_name, x.row_count) for x in snaps], "relation_name string, row_count bigint")
 
 
+def publish_data_mart(wh: Warehouse, star: gold.StarSchema, run_id: str = "") -> DataFrame:
+    """Stores the flat sales table for BI tools as ``gold.sales_data_mart`` and returns it."""
+    return wh.read_parts(wh.write_and_publish(gold.sales_data_mart(star), "gold", "sales_data_mart", run_id))
+
+
 # --- the whole chain ---------------------------------------------------------------------------
 
 REPORT_TABLES = ["customer_report", "product_report"]

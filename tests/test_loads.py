@@ -122,3 +122,19 @@ def test_names_show_all_folders_and_private_stores_leave_them_alone(spark, scrat
     assert spark.table("gold.named").count() == 8
     with pytest.raises(ConflictError):
         main.publish([more], based_on={"named": first.snapshot})
+
+
+def test_a_csv_folder_is_reported_file_by_file(spark, wh, tmp_path):
+    # Made-up delivery with one malformed line and one file of no feed.
+    (tmp_path / "erp").mkdir()
+    (tmp_path / "erp" / "loc_a101_000.csv").write_text("CID,CNTRY\r\nK-1,Peru\r\n\nK-2\r\n")
+    (tmp_path / "erp" / "loc_a101_001.csv").write_text("CID,CNTRY\nK-3,Chile")
+    (tmp_path / "notes.txt").write_text("title\na\n\nb\n")
+    for _ in range(2):
+        report = sorted(tuple(r) for r in loads.load_csv_folder(wh, str(tmp_path)).collect())
+        assert report == [
+            ("erp/loc_a101_000.csv", "erp_loc_a101", 1, 1, "loaded"),
+            ("erp/loc_a101_001.csv", "erp_loc_a101", 1, 0, "loaded"),
+            ("notes.txt", None, 0, 2, "unknown_file"),
+        ]
+        assert sorted(r["cid"] for r in wh.read("bronze", "erp_loc_a101").collect()) == ["K-1", "K-3"]
