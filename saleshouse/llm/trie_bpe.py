@@ -141,42 +141,53 @@ def _codec(tokenizer_file: str) -> tuple[TrieBpe, CachedEncoder]:
     return bpe, CachedEncoder(bpe.encode_all)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    encoder = _codec(tokenizer_file)[1]
+    for batch in batches:
+        for part, texts in text_blocks(batch):
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "token_ids": pa.array(encoder.encode(texts), pa.binary())})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    bpe = _codec(tokenizer_file)[0]
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            texts = [bpe.decode(ids or b"") for ids in part.column("token_ids").to_pylist()]
+            yield pa.record_batch({**{c: part.column(c) for c in ("doc_id", "token_ids")}, "decoded": pa.array(texts, pa.string())})
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` (binary, little-endian unsigned 32-bit) of every whole text.
 
     NULL and empty texts have no ids.  Repeated rows stay, other columns are left out.  There is no
     shuffle: each task encodes the distinct words of its own texts once.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _codec(tokenizer_file)[1]
-        for batch in batches:
-            for part, texts in text_blocks(batch):
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "token_ids": pa.array(encoder.encode(texts), pa.binary())})
-
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids binary")
+    shape = f"doc_id {_id_type(docs)}, token_ids binary"
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, tokenizer_file), shape)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` as ``encode_documents`` returns it, with the ``decoded`` text of each row."""
-    kind = encoded.schema["doc_id"].dataType.simpleString()
+    shape = f"doc_id {_id_type(encoded)}, token_ids binary, decoded string"
+    return encoded.select("doc_id", "token_ids").mapInArrow(lambda batches: _decoded(batches, tokenizer_file), shape)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _codec(tokenizer_file)[0]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [bpe.decode(ids or b"") for ids in part.column("token_ids").to_pylist()]
-                yield pa.record_batch({**{c: part.column(c) for c in ("doc_id", "token_ids")}, "decoded": pa.array(texts, pa.string())})
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(decode, f"doc_id {kind}, token_ids binary, decoded string")
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """What decoding the encoded documents gives, in one Python worker a task instead of two."""
+    shape = f"doc_id {_id_type(docs)}, token_ids binary, decoded string"
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, tokenizer_file), tokenizer_file), shape
+    )
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document the number of ids and the SHA-256 of its ids and of its decoded text."""
-    both = decode_documents(encode_documents(docs, tokenizer_file), tokenizer_file)
-    return both.select(
+    return round_trip(docs, tokenizer_file).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
