@@ -15,6 +15,9 @@ BLOCK_CHARS = 4_000_000
 CACHED_WORDS = 300_000
 """Distinct words after which a worker's cache begins anew; words used again are carried over."""
 
+JOINED_WORDS = 100
+"""Plain words that the tokenizer gets as one text."""
+
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of a batch with their texts (NULL as empty), each of about ``BLOCK_CHARS``."""
@@ -114,12 +117,45 @@ def id_type(tokenizer_file: str) -> str:
     return "<u2" if _tokenizer(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
 
 
+def _word_edges(tokenizer) -> tuple[np.ndarray, bool]:
+    """Which ids stand at an edge of a word, and whether that is its end; else it is the space before it."""
+    vocabulary = tokenizer.get_vocab()
+    at_end = any(token.endswith("</w>") for token in vocabulary)
+    edges = np.zeros(max(vocabulary.values()) + 1, bool)
+    edges[[i for token, i in vocabulary.items() if (token.endswith("</w>") if at_end else token[0] == "\u0120")]] = True
+    return edges, at_end
+
+
+def _encode_joined(tokenizer, edges: np.ndarray, at_end: bool, words: list[str], kind: str) -> list[bytes]:
+    """Ids of words of ASCII letters, each with a space before it.
+
+    Many words are encoded as one text, which costs less than a call of the tokenizer's whole chain for
+    each, and its ids are cut at the edges of the words."""
+    texts = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+    out: list[bytes] = []
+    for own, encoding in zip(texts, tokenizer.encode_batch_fast(["".join(t) for t in texts], add_special_tokens=False)):
+        ids = np.array(encoding.ids, kind)
+        found = np.flatnonzero(edges[ids])
+        cuts = np.concatenate(([0], found + 1) if at_end else (found, [len(ids)])) * ids.itemsize
+        if len(cuts) != len(own) + 1:
+            raise ValueError("the vocabulary does not mark the edges of words")
+        data, cuts = ids.tobytes(), cuts.tolist()
+        out += [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    return out
+
+
 @functools.lru_cache(maxsize=2)
 def library_encoder(tokenizer_file: str, kind: str = "<u4") -> CachedEncoder:
-    """An encoder for a file of the tokenizers library, kept for the worker's later tasks."""
+    """An encoder for a byte-level file of the tokenizers library, kept for the worker's later tasks."""
     tokenizer = _tokenizer(tokenizer_file)
+    edges, at_end = _word_edges(tokenizer)
 
     def encode_all(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        plain = [p for p in pieces if p[:1] == " " and p[1:].isalpha() and p.isascii()]
+        ids_of = dict(zip(plain, _encode_joined(tokenizer, edges, at_end, plain, kind)))
+        others = [p for p in pieces if p not in ids_of]
+        encodings = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids_of.update(zip(others, (np.array(e.ids, kind).tobytes() for e in encodings)))
+        return [ids_of[p] for p in pieces]
 
     return CachedEncoder(encode_all)
