@@ -244,6 +244,30 @@ def test_pseudonyms_keep_formats_and_links(spark, docs, empty):
     assert pseudonyms.pseudonymised(empty, "key").count() == 0
 
 
+def test_pseudonyms_replace_every_written_form(spark):
+    """Made-up personal data, one value a row, and numbers that fail the rules of their kind."""
+    personal = [
+        "123-45-6789", "123 45 6789", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034",
+        "555 123 4567", "5551234567", "(555) 123-4567", "+1 555 123 4567", "+44 20 7946 0958", "+442079460958", "+45 32 12 34 56", "3782 822463 10005", "3782-822463-10005",
+        "12/03/1985", "12.03.1985", "12-03-1985", "1985/03/12", "1985-03-12", "12/25/1985", "25/12/1985", "1/5/1985", "12/03/85",
+        "March 12, 1985", "12 March 1985", "3rd of March 1985", "Sept. 12, 1985", "12. März 1985", "12 de marzo de 1985", "12 août 1985",
+    ]
+    others = ["666-45-6789", "123-00-6789", "DE88 3704 0044 0532 0130 00", "31/02/1985", "45/13/1985", "3782 822463 10006", "1700000000", "version 1.2.10", "May 45, 1985"]
+    frame = spark.createDataFrame([(i, f"on {x} PAID") for i, x in enumerate(personal + others)], "doc_id long, text string")
+    out = {r.doc_id: r.text.removeprefix("on ").removesuffix(" PAID") for r in pseudonyms.pseudonymised(frame, "key").collect()}
+    new = {x: out[i] for i, x in enumerate(personal + others)}
+    assert [x for x in personal if new[x] == x] == [] and [x for x in others if new[x] != x] == []
+    plain = lambda x: "".join(c for c in new[x] if c.isalnum())
+    for same in (personal[:2], personal[2:4], personal[6:9], personal[10:12], personal[13:15]):
+        assert len({plain(x) for x in same}) == 1
+    assert plain("+1 555 123 4567") == "1" + plain("5551234567") and new["+44 20 7946 0958"].startswith("+44 ")
+    for iban in map(plain, personal[2:6]):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    year, month, day = new["1985-03-12"].split("-")
+    assert new["1985/03/12"] == f"{year}/{month}/{day}" and sorted(new["12.03.1985"].split(".")) == sorted((year, month, day))
+    assert len(new["12/03/85"]) == 8 and new["March 12, 1985"].endswith(f" {int(day)}, {year}")
+
+
 def test_digests_match_plain_python(docs):
     row = trie_bpe.round_trip_digests(docs.where("doc_id = 3"), BYTE_BPE).first()
     ids = dict(expected_ids(docs, BYTE_BPE))[3]
