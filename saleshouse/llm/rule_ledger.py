@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.llm.rows import packed, unpacked
-from saleshouse.llm.statistics import MEASURES, measure
+from saleshouse.llm.statistics import RULE_MEASURES, rule_measures
 from saleshouse.llm.words import text_blocks
 
 RULES = {
@@ -19,7 +19,7 @@ RULES = {
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
     "shouting": "10 * n_upper_words > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "10 * n_dup_line_words > 3 * n_words",
     "word_length": "word_chars < 2 * n_words",
     "few_distinct_words": "n_words >= 50 AND 10 * n_distinct_words < n_words",
 }
@@ -45,11 +45,11 @@ def ledger(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_blocks(batch):
-                values = np.array([measure(t) for t in texts], np.int64).T
-                yield pa.record_batch([*(part.column(c) for c in carried), *map(pa.array, values)], [*carried, *MEASURES])
+                values = np.array([rule_measures(t) for t in texts], np.int64).T
+                yield pa.record_batch([*(part.column(c) for c in carried), *map(pa.array, values)], [*carried, *RULE_MEASURES])
 
     used = dict.fromkeys((*carried, "text"))
-    rows = docs.select(*used).mapInArrow(measured, ", ".join([*kinds, *(f"{m} long" for m in MEASURES)]))
+    rows = docs.select(*used).mapInArrow(measured, ", ".join([*kinds, *(f"{m} long" for m in RULE_MEASURES)]))
     bits = sum((F.when(F.expr(rule), 1 << k).otherwise(0) for k, rule in enumerate(RULES.values())), F.lit(0))
     return rows.withColumn("failed_rules", bits.cast("long"))
 

@@ -10,6 +10,7 @@ MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_upper_words", "n_exclaims", "n_digits", "n_stops",
 )
+RULE_MEASURES = (*MEASURES, "n_dup_line_words")
 REPEAT_WINDOW = 5
 _POWERS = np.array([0x9E3779B97F4A7C15**k % 2**64 for k in range(REPEAT_WINDOW)], np.uint64)
 
@@ -43,3 +44,12 @@ def measure(text: str) -> tuple[int, ...]:
         len(words), len(text) - without(SPACES), without(SYMBOLS), len(lines) - len(set(lines)), repeated_words(words),
         len(lines), len(set(words)), sum(map(bytes.isupper, words)), raw.count(b"!"), without(b"0123456789"), raw.count(b"."),
     )
+
+
+def rule_measures(text: str) -> tuple[int, ...]:
+    """The values of ``RULE_MEASURES``: those of ``MEASURES`` and the words in lines that repeat an earlier line."""
+    values = measure(text)
+    again = 0
+    if values[MEASURES.index("n_dup_lines")]:
+        again = values[0] - sum(len(line.split()) for line in set(text.encode().split(b"\n")))
+    return *values, again

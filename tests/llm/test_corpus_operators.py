@@ -224,6 +224,15 @@ def test_rule_measurements_equal_a_plain_count(docs, empty):
     assert rule_ledger.verdicts(empty).count() == 0
 
 
+def test_repeated_lines_count_by_their_words(spark):
+    """Made-up texts: a short line that opens and closes a text is no reason to drop it, a copied body is."""
+    body = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(3)]
+    texts = [f"The End\n{body[0]}\nThe End", "\n".join([*body, *body])]
+    rows = rule_ledger.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    bit = rule_ledger.rule_mask(("repeated_lines",))
+    assert [(r.n_dup_line_words, r.failed_rules & bit) for r in rows.orderBy("doc_id").collect()] == [(2, 0), (180, bit)]
+
+
 def test_pseudonyms_keep_formats_and_links(spark, docs, empty):
     """Made-up personal data."""
     card, other = "4111 1111 1111 1111", "4111111111111112"
