@@ -21,7 +21,7 @@ RULES = {
     "shouting": "10 * n_upper_words > 3 * n_words",
     "repeated_lines": "10 * n_dup_line_words > 3 * n_words",
     "word_length": "word_chars < 2 * n_words",
-    "few_distinct_words": "n_words >= 50 AND 10 * n_distinct_words < n_words",
+    "few_distinct_words": "n_words >= 50 AND 10 * n_stretch_distinct < n_words",
 }
 """Rule name -> condition over the measurements under which a document fails; bit k is the k-th rule."""
 

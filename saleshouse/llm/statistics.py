@@ -10,8 +10,11 @@ MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_upper_words", "n_exclaims", "n_digits", "n_stops",
 )
-RULE_MEASURES = (*MEASURES, "n_dup_line_words")
+RULE_MEASURES = (*MEASURES, "n_dup_line_words", "n_stretch_distinct")
 REPEAT_WINDOW = 5
+STRETCH_WORDS = 5_000
+"""Words among which distinct ones are counted for the rules, as their share falls in longer texts."""
+
 _POWERS = np.array([0x9E3779B97F4A7C15**k % 2**64 for k in range(REPEAT_WINDOW)], np.uint64)
 
 
@@ -47,9 +50,13 @@ def measure(text: str) -> tuple[int, ...]:
 
 
 def rule_measures(text: str) -> tuple[int, ...]:
-    """The values of ``RULE_MEASURES``: those of ``MEASURES`` and the words in lines that repeat an earlier line."""
+    """The values of ``RULE_MEASURES``: those of ``MEASURES``, the words in lines that repeat an earlier
+    line, and the distinct words of each stretch of ``STRETCH_WORDS``, summed over the whole text."""
     values = measure(text)
-    again = 0
+    again, distinct = 0, values[MEASURES.index("n_distinct_words")]
     if values[MEASURES.index("n_dup_lines")]:
         again = values[0] - sum(len(line.split()) for line in set(text.encode().split(b"\n")))
-    return *values, again
+    if values[0] > STRETCH_WORDS:
+        words = text.encode().split()
+        distinct = sum(len(set(words[i : i + STRETCH_WORDS])) for i in range(0, len(words), STRETCH_WORDS))
+    return *values, again, distinct

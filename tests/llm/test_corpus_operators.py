@@ -233,6 +233,16 @@ def test_repeated_lines_count_by_their_words(spark):
     assert [(r.n_dup_line_words, r.failed_rules & bit) for r in rows.orderBy("doc_id").collect()] == [(2, 0), (180, bit)]
 
 
+def test_long_texts_are_not_short_of_distinct_words(spark):
+    """Made-up texts of 200,000 words: a vocabulary of 12,000 is few for the whole, not for each stretch; 40 words are few."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(n)], k=200_000)) for n in (12_000, 40)]
+    rows = rule_ledger.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    bit = rule_ledger.rule_mask(("few_distinct_words",))
+    found = rows.orderBy("doc_id").collect()
+    assert [r.failed_rules & bit for r in found] == [0, bit] and found[0].n_distinct_words == 12_000
+
+
 def test_pseudonyms_keep_formats_and_links(spark, docs, empty):
     """Made-up personal data."""
     card, other = "4111 1111 1111 1111", "4111111111111112"
