@@ -31,7 +31,8 @@ BLOCK_ROWS = 1_000
 
 CODE_BYTES = 6
 LAST = np.iinfo(np.int64).max
-_FACTORS = np.array([(0x9E3779B97F4A7C15 * (2 * k + 1)) % 2**64 | 1 for k in range(WINDOW)], np.uint64)
+_FACTORS = np.array([xxhash.xxh64_intdigest(bytes([k])) | 1 for k in range(WINDOW)], np.uint64)
+"""Unrelated odd numbers, so that words which change places change the sum."""
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

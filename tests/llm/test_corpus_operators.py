@@ -173,7 +173,7 @@ def test_toxicity_learns_from_positives_and_unlabelled(spark, empty):
     assert pu_toxicity.score(empty, pu_toxicity.train(empty, labels)).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+def assert_removed_as_by_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     order = lambda i: float("inf") if i is None else i
     first: dict[tuple, float] = {}
@@ -188,10 +188,24 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     found = repeated_passages.without_repeated_passages(docs).withColumn("doc_id", F.col("rest.doc_id"))
     got = [(r.doc_id, r.n_words, r.n_removed, b" ".join((r.text or "").encode().split())) for r in found.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_repeated_passages_equal_brute_force(docs, empty):
+    assert_removed_as_by_brute_force(docs)
     assert repeated_passages.deduplicated(docs).columns == docs.columns
     assert repeated_passages.deduplicated(empty).count() == 0
 
 
+def test_windows_of_the_same_words_in_other_places_differ(spark):
+    """Made-up mirrored sentences, and tables of two values."""
+    rng = random.Random(6)
+    texts = ["from A to B and from B to A by train on Monday", "from B to A and from A to B by train on Monday"]
+    texts += [" ".join(rng.choices("01", k=60)) for _ in range(60)]
+    assert_removed_as_by_brute_force(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    codes = [repeated_passages.cut([t]) for t in texts[:2]]
+    assert codes[0].key.tolist() != codes[1].key.tolist()
+
+
 def test_fm_index_finds_every_place():
     text = np.random.default_rng(5).integers(1, 4, 500)
     text[::50] = 0
