@@ -6,7 +6,8 @@ piece; pieces meet in the shard of their anchor.  Each shard indexes its distinc
 backward search, for every window, the earliest document that holds it.
 
 Most text occurs once, so anchors are compared first, and only pieces with an anchor found in several
-documents are sent to a shard.
+documents are sent to a shard.  An anchor with very many pieces, such as a common phrase among different
+words, would fill one shard: its pieces are cut into single windows, which meet by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ ANCHOR_WORDS = 5
 BLOCK_ROWS = 1_000
 """About the number of documents whose pieces are looked up together."""
 
+MANY_PIECES = 10_000
+"""About the number of pieces with one anchor from which on they are spread over all shards."""
+
 CODE_BYTES = 6
 LAST = np.iinfo(np.int64).max
 _FACTORS = np.array([xxhash.xxh64_intdigest(bytes([k])) | 1 for k in range(WINDOW)], np.uint64)
@@ -80,6 +84,13 @@ def cut(texts: list[str]) -> Pieces:
     return Pieces(words, codes, owner, first, last, least[first].view(np.int64), key.view(np.int64))
 
 
+def _window_keys(codes: np.ndarray) -> np.ndarray:
+    """For every window the key of a piece that has no other."""
+    n = len(codes) - WINDOW + 1
+    hashes = _mixed(sum(codes[k : n + k] * _FACTORS[k] for k in range(WINDOW)))
+    return _mixed(hashes * np.uint64(3) + hashes).view(np.int64)
+
+
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the spans, one span after another."""
     ends = np.cumsum(sizes)
@@ -93,6 +104,16 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(keys[part[0]]), part
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the distinct ``keys``, and where there."""
+    if not len(keys):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    by_key = np.argsort(keys)
+    at = by_key[np.minimum(np.searchsorted(keys, wanted, sorter=by_key), len(keys) - 1)]
+    hit = np.flatnonzero(keys[at] == wanted)
+    return hit, at[hit]
+
+
 def _long(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.int64)
 
@@ -125,7 +146,8 @@ def earliest_holders(codes: np.ndarray, sizes: np.ndarray, holder: np.ndarray) -
     return least[np.searchsorted(ranges, low)]
 
 
-ASKED, KNOWN, SHARED = 0, 1, 2
+KNOWN, ASKED, SHARED = -1, 0, 64
+"""Kinds of anchor rows; the last two are raised by the binary logarithm of the number of pieces."""
 
 
 def _anchor_rows(docs: DataFrame, blocks: int) -> DataFrame:
@@ -148,9 +170,11 @@ def _anchor_rows(docs: DataFrame, blocks: int) -> DataFrame:
                 np.minimum.at(low, where, document)
                 np.maximum.at(high, where, document)
                 shared = low < high
+                pieces = np.bincount(where[np.unique(p.key, return_index=True)[1]], minlength=len(anchors))
+                size = np.log2(np.maximum(pieces, 1)).astype(np.int8)
                 known = np.flatnonzero(shared[where])
                 which = np.concatenate((once, known))
-                kind = np.concatenate((np.where(shared, SHARED, ASKED), np.full(len(known), KNOWN))).astype(np.int8)
+                kind = np.concatenate((np.where(shared, SHARED, ASKED) + size, np.full(len(known), KNOWN))).astype(np.int8)
                 bucket = (p.anchor[which] + np.where(kind == KNOWN, block[which], 0)) % blocks
                 sent = [(b, p.anchor[which[at]].tobytes(), block[which[at]].astype(np.int32).tobytes(), kind[at].tobytes()) for b, at in _groups(bucket)]
                 types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
@@ -159,19 +183,27 @@ def _anchor_rows(docs: DataFrame, blocks: int) -> DataFrame:
     return docs.select("block", "text").mapInArrow(rows, "bucket long, anchors binary, blocks binary, kinds binary")
 
 
-def _recurring(table: pa.Table) -> pa.Table:
-    """Of one bucket the anchors, by block, that more than one document holds."""
-    anchors = _long(table.column("anchors"))
-    block, kind = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("blocks", np.int32), ("kinds", np.int8)))
-    asked = kind != KNOWN
-    _, where, n = np.unique(anchors[asked], return_inverse=True, return_counts=True)
-    found = n > 1  # each batch asks once
-    found[where[kind[asked] == SHARED]] = True
-    yes = ~asked
-    yes[asked] = found[where]
-    anchors, block = anchors[yes], block[yes]
-    rows = [(b, anchors[at].tobytes()) for b, at in _groups(block)]
-    return pa.table({"block": pa.array([b for b, _ in rows], pa.int64()), "anchors": pa.array([a for _, a in rows], pa.binary())})
+def _recurring(blocks: int, many: int):
+    """Of one bucket the anchors, by block, that more than one document holds, and for all blocks those
+    with ``many`` pieces."""
+
+    def found_in(table: pa.Table) -> pa.Table:
+        anchors = _long(table.column("anchors"))
+        block, kind = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("blocks", np.int32), ("kinds", np.int8)))
+        asked = kind != KNOWN
+        distinct, where, n = np.unique(anchors[asked], return_inverse=True, return_counts=True)
+        found = n > 1  # each batch asks once
+        found[where[kind[asked] >= SHARED]] = True
+        crowded = distinct[found & (np.bincount(where, 2.0 ** (kind[asked] % SHARED), len(distinct)) >= many)].tobytes()
+        yes = ~asked
+        yes[asked] = found[where]
+        anchors, block = anchors[yes], block[yes]
+        rows = [(b, anchors[at].tobytes(), b"") for b, at in _groups(block)]
+        if crowded:
+            rows += [(b, b"", crowded) for b in range(blocks)]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.binary()))], ["block", "anchors", "crowded"])
+
+    return found_in
 
 
 def _pieces_to_shards(blocks: int):
@@ -182,15 +214,21 @@ def _pieces_to_shards(blocks: int):
         if docs.num_rows and shared.num_rows:
             p, order, block = cut(_texts(docs)), _order(docs), docs.column("block")[0].as_py()
             use = np.flatnonzero(np.isin(p.anchor, _long(shared.column("anchors"))))
-            keys, once, where = np.unique(p.key[use], return_index=True, return_inverse=True)
-            own = order[p.owner[p.first[use]]]
+            first, last, key, meet = p.first[use], p.last[use], p.key[use], p.anchor[use]
+            crowded = np.isin(meet, _long(shared.column("crowded")))
+            if crowded.any():
+                windows = _spans(first[crowded], (last - first + 1)[crowded])
+                single = _window_keys(p.codes)[windows]
+                first, last = (np.concatenate((x[~crowded], windows)) for x in (first, last))
+                key, meet = (np.concatenate((x[~crowded], single)) for x in (key, meet))
+            keys, once, where = np.unique(key, return_index=True, return_inverse=True)
+            own = order[p.owner[first]]
             low, high = np.full(len(keys), LAST), np.full(len(keys), -LAST)
             np.minimum.at(low, where, own)
             np.maximum.at(high, where, own)
-            once = use[once]
-            sizes = p.last[once] - p.first[once] + WINDOW
-            for shard, at in _groups(p.anchor[once] % blocks):
-                codes = p.codes[_spans(p.first[once[at]], sizes[at])].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+            sizes = last[once] - first[once] + WINDOW
+            for shard, at in _groups(meet[once] % blocks):
+                codes = p.codes[_spans(first[once[at]], sizes[at])].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
                 rows.append((shard, block, keys[at].tobytes(), sizes[at].tobytes(), codes.tobytes(), low[at].tobytes(), high[at].tobytes()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names)
 
@@ -237,12 +275,13 @@ def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
     gone = np.zeros(len(p.codes) + 1, np.int64)
     if found.num_rows and len(p.first):
         keys, n, least = (_long(found.column(c)) for c in ("keys", "windows", "least"))
-        by_key = np.argsort(keys)
-        at = np.minimum(np.searchsorted(keys, p.key, sorter=by_key), len(keys) - 1)
-        hit = np.flatnonzero(keys[by_key[at]] == p.key)
-        of = by_key[at[hit]]
-        windows = _spans(p.first[hit], n[of])
-        windows = windows[least[_spans((np.cumsum(n) - n)[of], n[of])] < order[p.owner[windows]]]
+        starts, single = np.cumsum(n) - n, np.flatnonzero(n == 1)
+        hit, of = _places(keys, p.key)
+        every = _spans(p.first, p.last - p.first + 1)
+        alone, at = _places(keys[single], _window_keys(p.codes)[every])
+        windows = np.concatenate((_spans(p.first[hit], n[of]), every[alone]))
+        holder = least[np.concatenate((_spans(starts[of], n[of]), starts[single[at]]))]
+        windows = windows[holder < order[p.owner[windows]]]
         np.add.at(gone, windows, 1)
         np.add.at(gone, windows + WINDOW, -1)
     keep = np.cumsum(gone)[:-1] == 0
@@ -253,6 +292,13 @@ def _remove(docs: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table({"rest": docs.column("rest"), "text": pa.array(new, pa.string()), "n_words": sizes, "n_removed": removed})
 
 
+def _sharded_pieces(shape: DataFrame, blocks: int) -> DataFrame:
+    """The pieces that may repeat, as one row for each shard and block."""
+    shared = _anchor_rows(shape, blocks).groupBy("bucket").applyInArrow(_recurring(blocks, MANY_PIECES), "block long, anchors binary, crowded binary")
+    return shape.select("rest", "text", "order", "block").groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        _pieces_to_shards(blocks), "shard long, block long, keys binary, sizes binary, codes binary, low binary, high binary")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Removes each word in a window of 13 words that starts in a document with a smaller ``doc_id`` too.
 
@@ -266,12 +312,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     blocks = max(docs.count() // BLOCK_ROWS, 8)
     shape = packed(docs).withColumns({"order": F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))), "block": F.pmod(F.xxhash64("doc_id"), F.lit(blocks))}).drop("doc_id")
     rest = shape.schema["rest"].dataType.simpleString()
-    shared = _anchor_rows(shape, blocks).groupBy("bucket").applyInArrow(_recurring, "block long, anchors binary")
-    by_block = lambda: shape.select("rest", "text", "order", "block").groupBy("block")
-    pieces = by_block().cogroup(shared.groupBy("block")).applyInArrow(
-        _pieces_to_shards(blocks), "shard long, block long, keys binary, sizes binary, codes binary, low binary, high binary")
-    found = pieces.groupBy("shard").applyInArrow(_search_shard, "block long, keys binary, windows binary, least binary")
-    return by_block().cogroup(found.groupBy("block")).applyInArrow(_remove, f"rest {rest}, text string, n_words long, n_removed long")
+    found = _sharded_pieces(shape, blocks).groupBy("shard").applyInArrow(_search_shard, "block long, keys binary, windows binary, least binary")
+    return shape.select("rest", "text", "order", "block").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_remove, f"rest {rest}, text string, n_words long, n_removed long")
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

@@ -206,6 +206,20 @@ def test_windows_of_the_same_words_in_other_places_differ(spark):
     assert codes[0].key.tolist() != codes[1].key.tolist()
 
 
+def test_a_common_phrase_is_spread_over_all_shards(spark, docs, monkeypatch):
+    """Made-up texts with one phrase among different words; some texts come twice."""
+    monkeypatch.setattr(repeated_passages, "MANY_PIECES", 100)
+    some = lambda i, side: " ".join(f"{side}{i}w{k}" for k in range(8))
+    texts = [f"{some(i % 500, 'a')} all rights are reserved by the publisher {some(i % 500, 'b')}" for i in range(600)]
+    common = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shape = common.selectExpr("named_struct('doc_id', doc_id) AS rest", "text", "doc_id AS `order`", "doc_id % 8 AS block")
+    sizes = [r.n for r in repeated_passages._sharded_pieces(shape, 8).groupBy("shard").agg(F.sum(F.length("codes")).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+    assert_removed_as_by_brute_force(common)
+    monkeypatch.setattr(repeated_passages, "MANY_PIECES", 2)
+    assert_removed_as_by_brute_force(docs)
+
+
 def test_fm_index_finds_every_place():
     text = np.random.default_rng(5).integers(1, 4, 500)
     text[::50] = 0
