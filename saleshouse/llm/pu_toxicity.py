@@ -7,7 +7,9 @@ falls below zero.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,24 +71,25 @@ def _word_numbers(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     return docs.select("toxic", "text").mapInArrow(numbers, "toxic boolean, words array<int>")
 
 
-def _distinct_words(docs: DataFrame) -> DataFrame:
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(docs: DataFrame, name: str) -> DataFrame:
+    """In how many texts each word occurs, as the column ``name``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_blocks(batch):
-                sets = [word_set(t) for t in texts]
-                flags = np.repeat(part.column("toxic").to_numpy(zero_copy_only=False), list(map(len, sets)))
-                yield pa.record_batch({"toxic": pa.array(flags, pa.bool_()), "word": pa.array([w for s in sets for w in s], pa.binary())})
+            for _, texts in text_blocks(batch):
+                n = Counter(chain.from_iterable(map(word_set, texts)))
+                yield pa.record_batch({"word": pa.array(n.keys(), pa.binary()), "n": pa.array(n.values(), pa.int64())})
 
-    return docs.select("toxic", "text").mapInArrow(explode, "toxic boolean, word binary")
+    return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias(name))
 
 
 def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> dict[bytes, float]:
     """Word weights (the intercept under the empty word) from ``labels`` (``doc_id``, ``label``).
 
     Toxic labels give the positive examples; the clean ones serve only to estimate the share of toxic
-    texts.  The unlabelled texts are drawn from ``docs`` without their labels.  Both samples are
-    bounded; word counts are summed in Spark and only the vocabulary and the samples' word numbers
-    reach the driver.  Without a toxic example every text scores the smoothed share, near zero."""
+    texts.  The unlabelled texts are drawn from ``docs`` without their labels.  The vocabulary is chosen
+    by word counts over all texts, summed in Spark; the weights are fitted on bounded samples, and only
+    the vocabulary and the samples' word numbers reach the driver.  Without a toxic example every text scores the smoothed share, near zero."""
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     prior = (toxic + 0.5) / (total + 1) if toxic else 1e-3
@@ -97,8 +100,10 @@ def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS
     if not toxic:
         return intercept
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.union(others)), "doc_id")
-    n_p, n_u = max(chosen.count(), 1), max(others.count(), 1)
-    counts = _distinct_words(sample).groupBy("word").agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u"))
+    whole = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    positive = whole.join(known.where("label = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    n_p, n_u = max(positive.count(), 1), max(whole.count(), 1)
+    counts = _word_counts(positive, "p").join(_word_counts(whole, "u"), "word")
     rate = (F.col("p") + F.col("u")) / (n_p + n_u)
     score = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(rate * (1.0001 - rate) * (1 / n_p + 1 / n_u))  # in standard errors
     telling = counts.where((F.col("p") >= 3) & (score >= LEAST_SCORE)).orderBy(score.desc(), "word").limit(VOCABULARY)

@@ -173,6 +173,14 @@ def test_toxicity_learns_from_positives_and_unlabelled(spark, empty):
     assert pu_toxicity.score(empty, pu_toxicity.train(empty, labels)).count() == 0
 
 
+def test_toxic_words_are_counted_in_all_texts(spark):
+    """A made-up insult in 20 of 600 toxic texts gets a weight though the sample holds few of them."""
+    text = lambda i: f"w{i % 7} v{i % 11}" + (" grumbol" + " snarfle" * (i % 300 == 0) if i % 10 == 0 else "")
+    docs = spark.createDataFrame([(i, text(i)) for i in range(6000)], "doc_id long, text string")
+    weights = pu_toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 10 = 0) AS label"), positive_rows=20, unlabelled_rows=100)
+    assert {b"grumbol", b"snarfle"} <= weights.keys()
+
+
 def assert_removed_as_by_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     order = lambda i: float("inf") if i is None else i
