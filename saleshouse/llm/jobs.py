@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleshouse.llm import (
-    boosted_trees, huffman, packing, pivot_search, pseudonyms, pu_toxicity, repeated_passages, rule_ledger, simhash, trie_bpe,
+    boosted_trees, huffman, packing, pivot_search, pseudonyms, pu_toxicity, repeated_passages, rule_ledger, simhash, source_mixing, trie_bpe,
 )
 from saleshouse.llm.storage import shared_folder
 
@@ -92,3 +92,8 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with format-preserving pseudonyms in place of personal data."""
     return pseudonyms.pseudonymised(read(spark, base_dir, "documents"), pseudonym_key(spark))
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    return source_mixing.mixture(read(spark, base_dir, "documents"))

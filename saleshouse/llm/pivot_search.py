@@ -32,12 +32,12 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1) if len(flat) else np.zeros((0, 0), np.int64)
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``v``, the components as floor(256 x); rows with a NULL or a component that is
-    NULL or not finite are left out, shorter vectors end in zeros."""
+def whole_vectors(vectors: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, the columns ``others`` and ``v``, the components as floor(256 x); rows with a NULL or a
+    component that is NULL or not finite are left out, shorter vectors end in zeros."""
     x = F.col("embedding").cast("array<double>")
     fine = F.forall(x, lambda e: F.coalesce(~F.isnan(e) & (F.abs(e) < float("inf")), F.lit(False)))
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).select("vec_id", F.transform(x, lambda e: F.floor(e * SCALE).cast("long")).alias("v"))
+    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine).select("vec_id", *others, F.transform(x, lambda e: F.floor(e * SCALE).cast("long")).alias("v"))
     width = rows.agg(F.max(F.size("v"))).first()[0] or 0
     return rows.withColumn("v", F.when(F.size("v") == width, F.col("v")).otherwise(F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("v")))))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,21 @@ def remove(spark: SparkSession, path: str) -> None:
     """Deletes a folder that ``written`` has made in this run."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+@contextlib.contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes a table to a new shared folder and returns it.
+
+    The folder is deleted at the end, so a result that is read later must be ``written`` before."""
+    folder = shared_folder(spark, name)
+
+    def keep(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        remove(spark, folder)
