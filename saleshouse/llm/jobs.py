@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,14 @@ def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of all pseudonyms, from the session setting ``saleshouse.pseudonymKey``."""
-    return spark.conf.get("saleshouse.pseudonymKey", "change-me")
+    """The secret of all pseudonyms, from the session setting ``saleshouse.pseudonymKey``.
+
+    Where it is unset, the session gets a random key, so its pseudonyms match among themselves but not those of others."""
+    key = spark.conf.get("saleshouse.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("saleshouse.pseudonymKey", key)
+    return key
 
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ MONTHS = [
 # What counts as personal data; numbers with rules of their own are validated after they are found.
 # All begin at a letter, digit, "+" or "(" that no letter or digit precedes, which is tested first.
 END = r"(?![\p{L}\p{N}])"
-MAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+MAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 SECRET = r'(?<=[=:] ?")[0-9A-Fa-f]{32,64}(?=")'
 IBAN = "(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items()) + ")" + END
 ADDRESS = r"(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}\p{N}]|\.[0-9])"
@@ -254,7 +254,8 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     Every row and column stays, and so do NULL texts and all text around the values.  The work is done row
     by row without a shuffle.  The key appears in the query plan, so keep plans as secret as the key."""
     text, found = F.col("text"), "found"
-    while found in docs.columns:
+    taken = {c.lower() for c in docs.columns}
+    while found in taken:
         found += "_"
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
     new = F.transform(found, lambda v: F.coalesce(pseudonym(v, key), v))

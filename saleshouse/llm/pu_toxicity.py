@@ -28,6 +28,12 @@ VOCABULARY = 4_000
 LEAST_SCORE = 4.0
 """Standard errors by which a word's rate must stand out; below that, words would only add noise."""
 
+COUNTED_WORDS = 300_000
+"""Distinct words after which a task hands on its counts."""
+
+MARKS = 1 << 24
+"""Bits of the filter that keeps most texts out of the exact search for toxic ones."""
+
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() or b == 39 else 32 for b in range(256))
 
 
@@ -74,15 +80,42 @@ def _word_numbers(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
 def _word_counts(docs: DataFrame, name: str) -> DataFrame:
     """In how many texts each word occurs, as the column ``name``."""
 
+    def handed_on(n: Counter) -> pa.RecordBatch:
+        return pa.record_batch({"word": pa.array(n.keys(), pa.binary()), "n": pa.array(n.values(), pa.int64())})
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n: Counter = Counter()
         for batch in batches:
             for _, texts in text_blocks(batch):
-                n = Counter(chain.from_iterable(map(word_set, texts)))
-                yield pa.record_batch({"word": pa.array(n.keys(), pa.binary()), "n": pa.array(n.values(), pa.int64())})
+                n.update(chain.from_iterable(map(word_set, texts)))
+                if len(n) > COUNTED_WORDS:
+                    yield handed_on(n)
+                    n = Counter()
+        yield handed_on(n)
 
     return docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias(name))
 
 
+def of_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``) whose id is among ``ids``.
+
+    A bitmap of fixed size over hashes of the ids goes to every task and drops nearly all other texts before the
+    exact join moves any."""
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MARKS))
+    marks = np.zeros(MARKS // 64, np.int64)
+    words = ids.groupBy((place / 64).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).toPandas()
+    marks[words["at"].to_numpy(int)] = words["bits"].to_numpy(np.int64)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((marks[at // 64] >> (at % 64)) & 1 == 1)).drop_columns("place")
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    likely = docs.select("doc_id", "text", place.alias("place")).mapInArrow(marked, f"doc_id {kind}, text string")
+    return likely.join(ids.distinct(), "doc_id", "left_semi")
+
+
 def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> dict[bytes, float]:
     """Word weights (the intercept under the empty word) from ``labels`` (``doc_id``, ``label``).
 
@@ -101,8 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, positive_rows: int = POSITIVE_ROWS
         return intercept
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.union(others)), "doc_id")
     whole = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    positive = whole.join(known.where("label = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    n_p, n_u = max(positive.count(), 1), max(whole.count(), 1)
+    toxic_ids = known.where("label = 1").select("doc_id")
+    positive = of_documents(whole, toxic_ids)
+    n_p, n_u = max(docs.select("doc_id").join(toxic_ids.distinct(), "doc_id", "left_semi").count(), 1), max(whole.count(), 1)
     counts = _word_counts(positive, "p").join(_word_counts(whole, "u"), "word")
     rate = (F.col("p") + F.col("u")) / (n_p + n_u)
     score = (F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(rate * (1.0001 - rate) * (1 / n_p + 1 / n_u))  # in standard errors

@@ -59,7 +59,7 @@ class CachedEncoder:
     """Encodes whole texts to the bytes of their ids and encodes equal words once.
 
     ``encode_all`` maps pieces of text to their ids.  It must not join text over a single white
-    space between other characters, nor a letter or digit with a full stop or comma after it.  Texts with
+    space between other characters, nor an ASCII letter or digit with a full stop or comma after it.  Texts with
     runs of white space are encoded as a whole.
     """
 
@@ -84,7 +84,7 @@ class CachedEncoder:
         again = new & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         new -= again
-        marked = [k for k in new if k[-1:] in (".", ",") and k[-2:-1].isalnum()]
+        marked = [k for k in new if k[-1:] in (".", ",") and k[-2:-1].isalnum() and k.isascii()]
         new.difference_update(marked)
         new.update({k[:-1] for k in marked}.difference(self.known))
         words = [k for k in new if is_separable(k)]

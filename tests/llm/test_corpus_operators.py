@@ -19,6 +19,7 @@ from saleshouse.llm import (
 from saleshouse.llm.components import component_roots
 from saleshouse.llm.fm_index import FmIndex
 from saleshouse.llm.storage import shared_folder
+from saleshouse.llm.words import library_encoder
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -328,3 +329,26 @@ def test_digests_match_plain_python(docs):
     ids = dict(expected_ids(docs, BYTE_BPE))[3]
     assert (row.n_tokens, row.ids_sha256) == (len(ids) // 4, hashlib.sha256(ids).hexdigest())
     assert zlib.crc32(ids) == docs.sparkSession.createDataFrame([(bytearray(ids),)], "x binary").select(F.crc32("x")).first()[0]
+
+
+def test_word_encoder_equals_the_library_after_every_letter():
+    letters = [c for c in map(chr, range(33, 0x3100)) if c.isalnum()]
+    texts = [f"a{c}{mark} b {c}{mark}" for c in letters for mark in ".,"]
+    for path in (WORD_BPE, BYTE_BPE):
+        tokenizer = Tokenizer.from_file(path)
+        want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in library_encoder(path).encode(texts)] == want
+
+
+def test_pseudonyms_survive_endless_addresses_and_clashing_names(spark):
+    # A made-up mail address of very many parts.
+    long_mail = "write to someone@" + ".".join(["part"] * 100_000) + " now"
+    docs = spark.createDataFrame([(1, long_mail, "kept")], "doc_id long, text string, Found string")
+    (row,) = pseudonyms.pseudonymised(docs, "key").collect()
+    assert row["Found"] == "kept" and row["text"].startswith("write to ") and "someone" not in row["text"]
+
+
+def test_texts_of_some_ids_are_found_before_the_join(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)] + [(None, "no id"), (7, "again")], "doc_id long, text string")
+    ids = spark.createDataFrame([(7,), (7,), (499,), (1000,), (None,)], "doc_id long")
+    assert sorted(r["text"] for r in pu_toxicity.of_documents(docs, ids).collect()) == ["again", "text 499", "text 7"]
