@@ -22,7 +22,7 @@ from saleshouse.plans.quality import assert_strict_sales_dates
 from saleshouse.sources import feeds
 from saleshouse.sources.schemas import BRONZE_TABLES, LOAD_STAMP_COLUMN
 from saleshouse.sources.staging import staging_root
-from saleshouse.sources.warehouse import Warehouse, append_record, new_snapshot_id, read_records
+from saleshouse.sources.warehouse import Warehouse, append_record, new_snapshot_id, read_records, relation_name
 
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, rows_in bigint, rows_out bigint, rows_rejected bigint, "
@@ -239,11 +239,49 @@ def publish_data_mart(wh: Warehouse, star: gold.StarSchema, run_id: str = "") ->
     return wh.read_parts(wh.write_and_publish(gold.sales_data_mart(star), "gold", "sales_data_mart", run_id))
 
 
+def open_warehouse(wh: Warehouse) -> DataFrame:
+    """Makes every stored table of a warehouse queryable by name in its session, and counts the rows behind each name of
+    the silver and gold layers.  No stored table changes."""
+    names = sorted(relation_name(s) for s in wh.register_all() if s.layer != "bronze")
+    counts = " UNION ALL ".join(f"SELECT '{n}' AS relation_name, count(*) AS row_count FROM {n}" for n in names)
+    return wh.spark.sql(counts)
+
+
 # --- the whole chain ---------------------------------------------------------------------------
 
 REPORT_TABLES = ["customer_report", "product_report"]
 
 
+def build_reports(wh: Warehouse, as_of: date, run_id: str) -> None:
+    """Writes and publishes both reports over the star schema that the run has published."""
+    audit = Audit(wh, run_id, "report")
+    own = wh.published_by_run(run_id)
+    fact, dim_c, dim_p = (wh.read_parts(own["gold", t]) for t in ("fact_sales", "dim_customer_info", "dim_product_info"))
+    snaps = []
+    for name, df in [
+        ("customer_report", reports.customer_report(fact, dim_c, as_of)),
+        ("product_report", reports.product_report(fact, dim_p, as_of)),
+    ]:
+        started = time.monotonic()
+        try:
+            snaps.append(wh.write(df, "report", name))
+        except Exception as err:
+            _fail(audit, name, started, err)
+            raise
+        audit.add(name, None, snaps[-1].row_count, None, time.monotonic() - started)
+    wh.publish(snaps, run_id)
+    audit.save()
+
+
+def store_tables(wh: Warehouse, bronze: dict[str, DataFrame], as_of: date, loaded_at: datetime, run_id: str | None = None) -> None:
+    """Fills a warehouse from typed bronze tables: stores them and builds silver, gold and both reports."""
+    run_id = run_id or new_snapshot_id()
+    wh.publish([wh.write(bronze[t], "bronze", t) for t in BRONZE_TABLES], run_id)
+    load_silver(wh, as_of, loaded_at, read_layer(wh, "bronze", run_id), run_id=run_id)
+    build_gold(wh, read_layer(wh, "silver", run_id), run_id)
+    build_reports(wh, as_of, run_id)
+
+
 def warehouse_refresh(
     wh: Warehouse, lines: DataFrame, as_of: date, loaded_at: datetime, run_id: str | None = None
 ) -> DataFrame:
@@ -262,23 +300,7 @@ def warehouse_refresh(
     if not _layer_done(done, "gold", GOLD_TABLES):
         build_gold(wh, read_layer(wh, "silver", run_id), run_id)
     if not _layer_done(done, "report", REPORT_TABLES):
-        audit = Audit(wh, run_id, "report")
-        own = wh.published_by_run(run_id)
-        fact, dim_c, dim_p = (wh.read_parts(own["gold", t]) for t in ("fact_sales", "dim_customer_info", "dim_product_info"))
-        snaps = []
-        for name, df in [
-            ("customer_report", reports.customer_report(fact, dim_c, as_of)),
-            ("product_report", reports.product_report(fact, dim_p, as_of)),
-        ]:
-            started = time.monotonic()
-            try:
-                snaps.append(wh.write(df, "report", name))
-            except Exception as err:
-                _fail(audit, name, started, err)
-                raise
-            audit.add(name, None, snaps[-1].row_count, None, time.monotonic() - started)
-        wh.publish(snaps, run_id)
-        audit.save()
+        build_reports(wh, as_of, run_id)
     layers = [("bronze", BRONZE_TABLES), ("silver", BRONZE_TABLES), ("gold", GOLD_TABLES), ("report", REPORT_TABLES)]
     published = wh.published_by_run(run_id)
     rows = [(layer, t, published[(layer, t)].row_count) for layer, tables in layers for t in tables]

@@ -75,7 +75,7 @@ class BucketedTable:
         rebuilt = recompute(combined)
         written = self.warehouse.write_buckets(rebuilt, self.layer, self.name, BUCKET, touched)
         version = written.with_parts(sorted(kept_parts + list(written.parts)))
-        self.warehouse.publish([version], batch_id, based_on={self.name: snap and snap.snapshot})
+        self.warehouse.publish([version], batch_id, based_on={(self.layer, self.name): snap and snap.snapshot})
         return version
 
 
@@ -196,5 +196,5 @@ def append_fact_lines(wh: Warehouse, new_sales: DataFrame, run_id: str = "") ->
     dim_c = wh.read("gold", "dim_customer_info")
     segment = wh.write(gold.fact_sales(new_sales, dim_p, dim_c), "gold", "fact_sales")
     version = Snapshot("gold", "fact_sales", new_snapshot_id(), tuple(fact.parts) + tuple(segment.parts))
-    wh.publish([version], run_id, based_on={"fact_sales": fact.snapshot})
+    wh.publish([version], run_id, based_on={("gold", "fact_sales"): fact.snapshot})
     return version

@@ -3,23 +3,26 @@
 Every write of a table goes to a new snapshot folder ``<root>/<layer>/<table>/snapshot=<id>``.
 Spark's file commit makes the folder's files visible only when the write job succeeds, and the
 snapshot becomes the table's current content only when a record naming it appears in the
-publication log ``<root>/_published``.  Each record is a folder of its own, so jobs that publish at
-the same time never touch each other's files.  A published version lists one or more data folders
+publication log ``<root>/_published``.  Records are numbered files without gaps, and the file system lets only
+one writer create each number (see ``sources.commits``).  A job that finds its number taken checks again whether
+the versions it built on are still current, so of two merges at once one wins and the other is told.  A
+published version lists one or more data folders
 ("parts"): a full rewrite has one part, a table merged bucket by bucket keeps the folders of
 untouched buckets and lists new folders for the buckets it rewrote, and an incrementally grown
 fact lists its earlier segments plus the new one.  Several tables published in one call are named in one
-record, which commits as one job, so a star schema switches to new dimensions and fact at
-once.  A failed or interrupted write therefore never replaces a complete table, and readers
+record, so a star schema switches to new dimensions and fact at once.  A failed or interrupted write therefore never replaces a complete table, and readers
 always see the last complete snapshot.  Snapshots are never rewritten in place; earlier ones stay
 readable for audits and rollbacks until an operator retires them.
 
-The tables of the session's own warehouse are also views ``<layer>.<table>`` over all folders of their
-current version, so ad-hoc SQL can query them by name; ``register_all`` brings the names into a new
+The tables of the session's own warehouse are also views ``<layer>.<table>`` (reports: ``gold.<report>``) over
+all folders of their current version, so ad-hoc SQL can query them by name; ``register_all`` brings the names into a new
 session.  Stores under another root leave those names alone.
 """
 
 from __future__ import annotations
 
+import json
+import sys
 import time
 import uuid
 from dataclasses import dataclass
@@ -28,11 +31,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleshouse.sources.commits import create_once, file_names
+
 ROOT_SETTING = "saleshouse.warehouse"
 LOG_SCHEMA = (
-    "layer string, table_name string, snapshot string, path string, row_count bigint, run_id string, "
-    "published_at timestamp"
+    "number bigint, layer string, table_name string, snapshot string, path string, row_count bigint, run_id string, "
+    "published_at timestamp_ntz"
 )
+HIDDEN = "__"
+"""Columns whose names begin so serve later merges; readers and names do not show them."""
 
 
 def default_root(spark: SparkSession) -> str:
@@ -87,6 +94,11 @@ class Snapshot:
         return Snapshot(self.layer, self.table_name, self.snapshot, tuple(parts), self.seconds)
 
 
+def relation_name(snap: Snapshot) -> str:
+    """The name under which ad-hoc SQL finds a table; reports stand beside the star schema."""
+    return f"{'gold' if snap.layer == 'report' else snap.layer}.{snap.table_name}"
+
+
 class Warehouse:
     """Layered tables under one root folder."""
 
@@ -128,26 +140,34 @@ class Warehouse:
         parts = tuple((f"{path}/{bucket_col}={b}", int(counts[f"b{b}"])) for b in buckets)
         return Snapshot(layer, table, snap, parts, time.monotonic() - started)
 
-    def publish(self, snapshots: list[Snapshot], run_id: str = "", based_on: dict[str, str | None] | None = None) -> None:
+    def publish(self, snapshots: list[Snapshot], run_id: str = "", based_on: dict[tuple[str, str], str | None] | None = None) -> None:
         """Makes the snapshots current, all in one record, and shows them under their names.
 
-        ``based_on`` gives, by table name, the version that a new one was derived from; if another
-        job has replaced it meanwhile, nothing is published and ``ConflictError`` is raised."""
+        ``based_on`` gives, by layer and table name, the versions that the new ones were derived from (None for
+        none yet); if another job has replaced one meanwhile, nothing is published and ``ConflictError`` is raised."""
         if not snapshots:
             return
-        for s in snapshots if based_on else []:
-            now = self.current(s.layer, s.table_name)
-            if (now and now.snapshot) != based_on[s.table_name]:
-                raise ConflictError(f"{s.layer}.{s.table_name} was published by another job; merge again")
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(s.layer, s.table_name, s.snapshot, p, n, run_id, now) for s in snapshots for p, n in s.parts]
-        append_record(self.spark, rows, LOG_SCHEMA, self.log_path)
+        for number in range(self._next_number(), sys.maxsize):
+            current = self.everything() if based_on else {}
+            for table, version in (based_on or {}).items():
+                now = current.get(table)
+                if (now and now.snapshot) != version:
+                    raise ConflictError(f"{'.'.join(table)} was published by another job; run this one again")
+            at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+            names = ("number", "layer", "table_name", "snapshot", "path", "row_count", "run_id", "published_at")
+            rows = [(number, s.layer, s.table_name, s.snapshot, p, n, run_id, at) for s in snapshots for p, n in s.parts]
+            if create_once(self.spark, f"{self.log_path}/{number:012d}.json", "\n".join(json.dumps(dict(zip(names, r))) for r in rows)):
+                break
         for s in snapshots if self.names_tables else []:
             self._register(s)
 
+    def _next_number(self) -> int:
+        """The number after the last record."""
+        return max((int(n.removesuffix(".json")) for n in file_names(self.spark, self.log_path) if n.endswith(".json")), default=0) + 1
+
     def register_all(self) -> list[Snapshot]:
         """Shows every published table under its name, also in a session that did not build it."""
-        tables = list(self._latest_versions(self._log()).values())
+        tables = list(self.everything().values())
         for snap in tables:
             self._register(snap)
         return tables
@@ -158,7 +178,9 @@ class Warehouse:
         return snap
 
     def _log(self) -> DataFrame:
-        return read_records(self.spark, LOG_SCHEMA, self.log_path)
+        if self._next_number() == 1:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
 
     def current(self, layer: str, table: str, run_id: str | None = None) -> Snapshot | None:
         """The last published version of a table (of one run when ``run_id`` is given)."""
@@ -167,6 +189,18 @@ class Warehouse:
             rows = rows.filter(F.col("run_id") == run_id)
         return self._latest_versions(rows).get((layer, table))
 
+    def last_number(self, run_id: str) -> int:
+        """The number of the last record that a run published; 0 if none."""
+        return self._log().filter(F.col("run_id") == run_id).agg(F.max("number")).first()[0] or 0
+
+    def before(self, number: int) -> dict[tuple[str, str], Snapshot]:
+        """All tables as they were before the record of that number."""
+        return self._latest_versions(self._log().filter(F.col("number") < number))
+
+    def everything(self) -> dict[tuple[str, str], Snapshot]:
+        """The current version of every table, by layer and name."""
+        return self._latest_versions(self._log())
+
     def published_by_run(self, run_id: str) -> dict[tuple[str, str], Snapshot]:
         """The last version of every table a run published, from one read of the log."""
         return self._latest_versions(self._log().filter(F.col("run_id") == run_id))
@@ -178,9 +212,8 @@ class Warehouse:
 
     def _latest_versions(self, log_rows: DataFrame) -> dict[tuple[str, str], Snapshot]:
         """The newest version of each table; only its data folders reach the driver, however long the log."""
-        version = F.struct("published_at", "snapshot")
-        newest = F.max(version).over(Window.partitionBy("layer", "table_name"))
-        rows = log_rows.withColumn("newest", newest).filter(version == F.col("newest")).select("layer", "table_name", "snapshot", "path", "row_count")
+        newest = F.max("number").over(Window.partitionBy("layer", "table_name"))
+        rows = log_rows.withColumn("newest", newest).filter("number = newest").select("layer", "table_name", "snapshot", "path", "row_count")
         parts: dict[tuple[str, str, str], list] = {}
         for r in rows.collect():
             parts.setdefault((r["layer"], r["table_name"], r["snapshot"]), []).append((r["path"], r["row_count"]))
@@ -192,11 +225,15 @@ class Warehouse:
             raise LookupError(f"table {layer}.{table} has not been published in {self.root}")
         return self.read_parts(snap)
 
-    def read_parts(self, snap: Snapshot) -> DataFrame:
-        return self.spark.read.parquet(*[p for p, _ in snap.parts])
+    def read_parts(self, snap: Snapshot, hidden: bool = False) -> DataFrame:
+        """The rows of a version; with ``hidden`` also the columns that only merges need."""
+        rows = self.spark.read.parquet(*[p for p, _ in snap.parts])
+        return rows if hidden else rows.select(*[f"`{c}`" for c in rows.columns if not c.startswith(HIDDEN)])
 
     def _register(self, snap: Snapshot) -> None:
         """Replaces the view of a table by one over all folders of the given version."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{snap.layer}`")
-        folders = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p, _ in snap.parts)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{snap.layer}`.`{snap.table_name}` AS {folders}")
+        name = relation_name(snap)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+        columns = ", ".join(f"`{c}`" for c in self.read_parts(snap).columns)
+        folders = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p, _ in snap.parts)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {folders}")

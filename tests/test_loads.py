@@ -112,16 +112,32 @@ def test_concurrent_publications_all_arrive(spark, wh):
     assert loads.read_audit(wh).count() == 12
 
 
+def test_only_one_of_several_merges_at_once_is_published(spark, wh):
+    first = wh.write_and_publish(spark.range(3), "gold", "merged")
+
+    def merge(i):
+        snap = wh.write(spark.range(10 + i), "gold", "merged")
+        try:
+            wh.publish([snap], based_on={("gold", "merged"): first.snapshot})
+        except ConflictError:
+            return None
+        return snap.row_count
+
+    with ThreadPoolExecutor(6) as pool:
+        done = [n for n in pool.map(merge, range(6)) if n]
+    assert [wh.current("gold", "merged").row_count] == done
+
+
 def test_names_show_all_folders_and_private_stores_leave_them_alone(spark, scratch):
     main = Warehouse(spark)
     first = main.write_and_publish(spark.range(5), "gold", "named")
     more = main.write(spark.range(3), "gold", "named")
-    main.publish([more.with_parts(first.parts + more.parts)], based_on={"named": first.snapshot})
+    main.publish([more.with_parts(first.parts + more.parts)], based_on={("gold", "named"): first.snapshot})
     assert spark.table("gold.named").count() == 8
     Warehouse(spark, f"{scratch}/private").write_and_publish(spark.range(1), "gold", "named")
     assert spark.table("gold.named").count() == 8
     with pytest.raises(ConflictError):
-        main.publish([more], based_on={"named": first.snapshot})
+        main.publish([more], based_on={("gold", "named"): first.snapshot})
 
 
 def test_a_csv_folder_is_reported_file_by_file(spark, wh, tmp_path):
