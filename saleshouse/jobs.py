@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleshouse.plans import analyses, gold, loads, quality, reports, silver
+from saleshouse.plans import analyses, gold, loads, predictions, quality, reports, silver
 from saleshouse.sources import feeds
 from saleshouse.sources.tables import read_all_bronze, read_bronze, read_feed_lines_table
 from saleshouse.sources.warehouse import Warehouse
@@ -378,3 +378,16 @@ def sales_data_mart(spark: SparkSession, base_dir: str, as_of: date | None = Non
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     star = star_from_tables(spark, base_dir)
     return analyses.products_bought_together(star.fact, star.dim_product)
+
+
+# --- outlook -----------------------------------------------------------------------------------
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_from_tables(spark, base_dir)
+    return predictions.product_demand_forecast(star.fact, star.dim_product)
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_from_tables(spark, base_dir)
+    return predictions.product_recommendations(star.fact, star.dim_product)
