@@ -1,14 +1,16 @@
 """Incremental maintenance of stored tables: customer upserts, product history merges and
 appending new order lines to the sales fact.
 
-Keyed tables are stored as hash buckets of their key (see ``sources.warehouse``): a merge reads
-only the buckets its batch touches, recomputes them together with the batch, and publishes new
-folders for those buckets while every other bucket keeps its folder.  Merges are idempotent:
+Merged silver tables are stored as hash buckets of their key (see ``sources.warehouse``) and keep the
+delivered values in hidden columns.  A merge reads only the buckets its batch touches, recomputes them together
+with the batch, and publishes new folders for those buckets while every other bucket keeps its folder.  The same
+publication adds the batch to the bronze table, so a later full load gives the same rows.  Merges are idempotent:
 the result depends only on the set of rows received, not on batch boundaries, order or repeats.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,163 +18,115 @@ from pyspark.sql import functions as F
 
 from saleshouse.functions.text import match_key
 from saleshouse.operators.dedup import latest_per_key
-from saleshouse.plans import gold
-from saleshouse.functions.cleansing import category_id_of, recode_product_line, sales_key_of
 from saleshouse.operators.versions import close_versions
-from saleshouse.plans.silver import clean_customer_columns, customer_rank_order, product_version_order
+from saleshouse.plans import gold
+from saleshouse.plans.silver import clean_customer_columns, customer_rank_order, product_columns, product_version_order
 from saleshouse.sources.schemas import bronze_schema
-from saleshouse.sources.warehouse import Snapshot, Warehouse, new_snapshot_id
+from saleshouse.sources.warehouse import HIDDEN, Snapshot, Warehouse, new_snapshot_id
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+RAW = f"{HIDDEN}raw_"
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A stored table split into ``buckets`` hash buckets of ``key``."""
+    """A silver table split into ``buckets`` hash buckets of ``key``.
+
+    ``rebuild`` makes its rows from raw ones, whose columns it keeps next to their hidden copies."""
 
     warehouse: Warehouse
-    layer: str
     name: str
     key: Column
+    rebuild: Callable[[DataFrame], DataFrame]
     buckets: int = DEFAULT_BUCKETS
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-
     def current(self) -> Snapshot | None:
-        return self.warehouse.current(self.layer, self.name)
-
-    def read(self) -> DataFrame | None:
-        snap = self.current()
-        return None if snap is None else self.warehouse.read_parts(snap)
-
-    def merge(self, batch: DataFrame, recompute, batch_id: str = "") -> Snapshot:
-        """Replaces the buckets touched by ``batch`` with ``recompute(stored rows of those
-        buckets + batch rows)`` and publishes the new version.
-
-        A batch merged under a ``batch_id`` that was already published is skipped, so a
-        re-delivered batch is never applied twice.
-        """
-        spark = self.warehouse.spark
-        if batch_id:
-            done = self.warehouse.current(self.layer, self.name, run_id=batch_id)
-            if done is not None:
-                return self.current()
-        incoming = batch.withColumn(BUCKET, self.bucket_of())
+        return self.warehouse.current("silver", self.name)
+
+    def read(self) -> DataFrame:
+        return self.warehouse.read("silver", self.name)
+
+    def merge(self, batch: DataFrame, batch_id: str = "") -> Snapshot:
+        """Merges raw rows and publishes the new version.
+
+        A batch merged under a ``batch_id`` that was already published is skipped, so a re-delivered batch is never
+        applied twice.  A table that a full load has written is first rebuilt in buckets from its bronze rows."""
+        wh, table = self.warehouse, ("silver", self.name)
+        now = wh.everything()
+        if batch_id and wh.current(*table, run_id=batch_id):
+            return now[table]
+        columns = [f.name for f in bronze_schema(self.name).fields]
+        stored, bronze = now.get(table), now.get(("bronze", self.name))
+        arrived = wh.write(batch.select(*columns), "bronze", self.name)
+        all_rows = arrived.with_parts((bronze.parts if bronze else ()) + arrived.parts)
+        in_buckets = stored is None or all(f"/{BUCKET}=" in p for p, _ in stored.parts)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        rows = wh.read_parts(arrived if in_buckets else all_rows).withColumn(BUCKET, bucket)
         # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = sorted(r[BUCKET] for r in incoming.select(BUCKET).distinct().collect())
-        snap = self.current()
-        kept_parts = []
-        combined = incoming
-        if snap is not None:
-            by_bucket = {int(p.rsplit("=", 1)[1]): (p, n) for p, n in snap.parts}
-            kept_parts = [v for b, v in by_bucket.items() if b not in touched]
-            old_paths = [by_bucket[b][0] for b in touched if b in by_bucket]
-            if old_paths:
-                old = spark.read.parquet(*old_paths).withColumn(BUCKET, self.bucket_of())
-                combined = incoming.unionByName(old.select(*incoming.columns))
-        rebuilt = recompute(combined)
-        written = self.warehouse.write_buckets(rebuilt, self.layer, self.name, BUCKET, touched)
-        version = written.with_parts(sorted(kept_parts + list(written.parts)))
-        self.warehouse.publish([version], batch_id, based_on={(self.layer, self.name): snap and snap.snapshot})
+        touched = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
+        by_bucket = {int(p.rsplit("=", 1)[1]): (p, n) for p, n in stored.parts} if stored and in_buckets else {}
+        old_paths = [by_bucket[b][0] for b in touched if b in by_bucket]
+        if old_paths:
+            old = wh.spark.read.parquet(*old_paths).select(*[F.col(RAW + c).alias(c) for c in columns])
+            rows = rows.unionByName(old.withColumn(BUCKET, bucket))
+        raw = rows.select("*", *[F.col(c).alias(RAW + c) for c in columns])
+        written = wh.write_buckets(self.rebuild(raw), "silver", self.name, BUCKET, touched)
+        kept = [part for b, part in by_bucket.items() if b not in touched]
+        version = written.with_parts(sorted(kept + list(written.parts)))
+        based_on = {table: stored and stored.snapshot, ("bronze", self.name): bronze and bronze.snapshot}
+        wh.publish([all_rows, version], batch_id, based_on=based_on)
         return version
 
 
-# --- customers ---------------------------------------------------------------------------------
-
-CUSTOMER_COLUMNS = [f.name for f in bronze_schema("crm_cust_info").fields]
+def _merge_all(store: BucketedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    for batch_id, rows in batches:
+        store.merge(rows, batch_id)
+    return store.read()
 
 
-def customer_store(wh: Warehouse, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    """Newest raw row per customer id; the raw values are kept because they decide which row
-    wins the next merge."""
-    return BucketedTable(wh, "silver", "crm_cust_info_merged", F.col("cst_id"), buckets)
+def _with_raw(df: DataFrame, columns: list[Column]) -> DataFrame:
+    return df.select(*columns, *[c for c in df.columns if c.startswith(RAW)], BUCKET)
 
 
-def upsert_customers(store: BucketedTable, batch: DataFrame, batch_id: str = "") -> Snapshot:
-    """Merges a batch of raw CRM customer rows: per customer id the highest-ranking row by the
-    silver order (latest create date, then smallest raw values) survives, so merging the same
-    rows again changes nothing even without a batch id."""
-    rows = batch.select(*CUSTOMER_COLUMNS).filter(F.col("cst_id").isNotNull())
+# --- customers ---------------------------------------------------------------------------------
 
-    def newest(df: DataFrame) -> DataFrame:
-        return latest_per_key(df, "cst_id", customer_rank_order()).select(*CUSTOMER_COLUMNS, BUCKET)
 
-    return store.merge(rows, newest, batch_id)
+def customer_store(wh: Warehouse, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The silver customers.  Per customer id the highest-ranking raw row by the silver order (latest create date,
+    then smallest raw values) survives, so merging the same rows again changes nothing even without a batch id."""
 
+    def newest(raw: DataFrame) -> DataFrame:
+        rows = latest_per_key(raw.filter(F.col("cst_id").isNotNull()), "cst_id", customer_rank_order())
+        return _with_raw(rows, clean_customer_columns())
 
-def merged_customers(store: BucketedTable) -> DataFrame:
-    """The stored customers as silver rows."""
-    return clean_customer_columns(store.read())
+    return BucketedTable(wh, "crm_cust_info", F.col("cst_id"), newest, buckets)
 
 
 def merge_customer_batches(store: BucketedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Merges (batch id, rows) pairs in order and returns the stored customers."""
-    for batch_id, rows in batches:
-        upsert_customers(store, rows, batch_id)
-    return merged_customers(store)
+    """Merges (batch id, raw rows) pairs in order and returns the stored customers."""
+    return _merge_all(store, batches)
 
 
 # --- products ----------------------------------------------------------------------------------
 
-PRODUCT_COLUMNS = [f.name for f in bronze_schema("crm_prd_info").fields]
-_RAW = "__raw_"
-
 
 def product_store(wh: Warehouse, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    """Silver product versions bucketed by normalised product key, with the raw version kept
-    alongside so that end dates can be re-derived when new versions arrive."""
-    return BucketedTable(wh, "silver", "crm_prd_info_history", match_key(F.col(f"{_RAW}prd_key")), buckets)
-
-
-def merge_products(store: BucketedTable, batch: DataFrame, batch_id: str = "") -> Snapshot:
-    """Adds new raw product version rows and re-derives the end dates of the products they
-    touch; products of other buckets are not rewritten.  Repeated rows are kept as repeats, so
-    a re-delivered batch is recognised by its ``batch_id``."""
-    incoming = batch.select(*[F.col(c).alias(f"{_RAW}{c}") for c in PRODUCT_COLUMNS])
-
-    def rebuild(df: DataFrame) -> DataFrame:
-        raw = df.select(*[F.col(f"{_RAW}{c}").alias(c) for c in PRODUCT_COLUMNS])
-        with_raw = raw.select("*", *[F.col(c).alias(f"{_RAW}{c}") for c in PRODUCT_COLUMNS])
-        cleaned = silver_products_keeping(with_raw)
-        return cleaned.withColumn(BUCKET, store.bucket_of())
+    """The silver product versions, in buckets of the normalised product key.
 
-    return store.merge(incoming, rebuild, batch_id)
+    New versions re-derive the end dates of their products.  Repeated rows are kept as repeats, so a re-delivered batch
+    is recognised by its ``batch_id`` only."""
 
+    def chained(raw: DataFrame) -> DataFrame:
+        rows = close_versions(raw, match_key("prd_key"), product_version_order(), "prd_start_dt", "__rebuilt_end")
+        return _with_raw(rows, product_columns())
 
-def silver_products_keeping(raw_with_copies: DataFrame) -> DataFrame:
-    """``silver_products`` over raw rows that also carry copies of their raw columns, keeping
-    those copies next to the silver columns."""
-    chained = close_versions(raw_with_copies, match_key("prd_key"), product_version_order(), "prd_start_dt", "__end")
-    return chained.select(
-        "prd_id",
-        "prd_key",
-        category_id_of("prd_key").alias("prd_cat_id"),
-        sales_key_of("prd_key").alias("prd_sl_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        recode_product_line("prd_line").alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.col("__end").alias("prd_end_dt"),
-        *[F.col(f"{_RAW}{c}") for c in PRODUCT_COLUMNS],
-    )
-
-
-SILVER_PRODUCT_COLUMNS = [
-    "prd_id", "prd_key", "prd_cat_id", "prd_sl_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt",
-]
-
-
-def merged_products(store: BucketedTable) -> DataFrame:
-    return store.read().select(*SILVER_PRODUCT_COLUMNS)
+    return BucketedTable(wh, "crm_prd_info", match_key("prd_key"), chained, buckets)
 
 
 def merge_product_batches(store: BucketedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Merges (batch id, rows) pairs in order and returns the stored product history."""
-    for batch_id, rows in batches:
-        merge_products(store, rows, batch_id)
-    return merged_products(store)
+    """Merges (batch id, raw rows) pairs in order and returns the stored product history."""
+    return _merge_all(store, batches)
 
 
 # --- fact --------------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.functions.cleansing import (
@@ -39,22 +39,22 @@ def customer_rank_order() -> list:
     return [F.col("cst_create_date").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_TIE_BREAK]
 
 
-def clean_customer_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "cst_id",
-        "cst_key",
+def clean_customer_columns() -> list[Column]:
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
         F.trim("cst_firstname").alias("cst_firstname"),
         F.trim("cst_lastname").alias("cst_lastname"),
         recode_marital_status("cst_marital_status").alias("cst_marital_status"),
         recode_crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
-    )
+        F.col("cst_create_date"),
+    ]
 
 
 def silver_customers(crm_cust_info: DataFrame) -> DataFrame:
     """One cleaned, newest row per customer id; rows without an id are dropped."""
     newest = latest_per_key(crm_cust_info.filter(F.col("cst_id").isNotNull()), "cst_id", customer_rank_order())
-    return clean_customer_columns(newest)
+    return newest.select(*clean_customer_columns())
 
 
 def product_version_order() -> list:
@@ -65,6 +65,21 @@ def product_version_order() -> list:
     ]
 
 
+def product_columns() -> list[Column]:
+    """The silver columns of product versions whose end dates are rebuilt."""
+    return [
+        F.col("prd_id"),
+        F.col("prd_key"),
+        category_id_of("prd_key").alias("prd_cat_id"),
+        sales_key_of("prd_key").alias("prd_sl_key"),
+        F.col("prd_nm"),
+        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        recode_product_line("prd_line").alias("prd_line"),
+        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
+        F.col("__rebuilt_end").alias("prd_end_dt"),
+    ]
+
+
 def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     """Product version history with split keys, standard lines and rebuilt validity end dates.
 
@@ -74,17 +89,7 @@ def silver_products(crm_prd_info: DataFrame) -> DataFrame:
     chained = close_versions(
         crm_prd_info, match_key("prd_key"), product_version_order(), "prd_start_dt", "__rebuilt_end"
     )
-    return chained.select(
-        "prd_id",
-        "prd_key",
-        category_id_of("prd_key").alias("prd_cat_id"),
-        sales_key_of("prd_key").alias("prd_sl_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
-        recode_product_line("prd_line").alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.col("__rebuilt_end").alias("prd_end_dt"),
-    )
+    return chained.select(*product_columns())
 
 
 def silver_sales_columns() -> list:

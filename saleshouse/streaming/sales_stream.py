@@ -2,9 +2,8 @@
 
 The bronze feed is a folder (or glob) of Parquet files that the loader appends to.  Both jobs keep
 their progress in a checkpoint on shared storage, so a job stopped at any point and started again
-resumes where it stopped: the file source records which files each micro-batch took, the Parquet
-file sink commits each batch's files exactly once through its own log, and the monthly totals are
-kept in the streaming state store.  No lateness limit applies: a late line for an old month
+resumes where it stopped: the file source records which files each micro-batch took, the warehouse
+publishes each batch of cleaned lines once, and the monthly totals are kept in the streaming state store.  No lateness limit applies: a late line for an old month
 updates that month whenever it arrives.
 """
 
@@ -19,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saleshouse.functions.dates import first_of_month
 from saleshouse.plans.silver import silver_sales
 from saleshouse.sources.schemas import bronze_schema
-from saleshouse.sources.warehouse import Warehouse, new_snapshot_id
+from saleshouse.sources.warehouse import Snapshot, Warehouse, new_snapshot_id
+
+SALES = "crm_sales_details"
 
 
 def stream_id(source: str) -> str:
@@ -35,13 +36,24 @@ def read_sales_feed(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def start_sales_cleaning(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, once: bool = True, max_files_per_trigger=None
+    wh: Warehouse, source: str, checkpoint: str, stream: str, once: bool = True, max_files_per_trigger=None
 ) -> StreamingQuery:
-    """Appends each arriving order line, cleaned by the silver sales rules, to ``sink``."""
-    cleaned = silver_sales(read_sales_feed(spark, source, max_files_per_trigger))
-    writer = cleaned.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    """Appends each arriving order line, cleaned by the silver sales rules, to ``silver.crm_sales_details``.
+
+    Every micro-batch is published as a new segment under its number, which the version's name holds; a batch that is
+    repeated after a stop is recognised and skipped.  ``stream`` names the stream.  Its first batch starts the table anew,
+    as a new stream reads its feed from the beginning."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        version, last = f"{stream}-{batch_id:012d}", wh.current("silver", SALES, run_id=stream)
+        if last is None or last.snapshot < version:
+            segment = wh.write(batch, "silver", SALES)
+            wh.publish([Snapshot("silver", SALES, version, (last.parts if last else ()) + segment.parts)], stream)
+
+    cleaned = silver_sales(read_sales_feed(wh.spark, source, max_files_per_trigger))
+    writer = cleaned.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    return writer.start()
 
 
 def monthly_totals(cleaned: DataFrame) -> DataFrame:
@@ -87,14 +99,10 @@ def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
 def sales_stream_to_silver(spark: SparkSession, source: str) -> DataFrame:
     """Runs the cleaning stream over everything available in ``source`` and returns the silver
     sales table it maintains."""
-    sink, checkpoint = _locations(spark, "silver_sales", source)
-    start_sales_cleaning(spark, source, sink, checkpoint).awaitTermination()
-    return spark.read.schema(silver_sales_schema(spark)).parquet(sink)
-
-
-def silver_sales_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], bronze_schema("crm_sales_details"))
-    return silver_sales(empty).schema
+    wh, stream = Warehouse(spark), f"stream-{stream_id(source)}"
+    start_sales_cleaning(wh, source, _locations(spark, "silver_sales", source)[1], stream).awaitTermination()
+    last = wh.current("silver", SALES, run_id=stream)
+    return wh.read_parts(last) if last else silver_sales(spark.createDataFrame([], bronze_schema(SALES)))
 
 
 def monthly_sales_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from saleshouse.plans import merges, silver
-from saleshouse.sources.tables import read_bronze
+from saleshouse.sources.tables import read_all_bronze, read_bronze
 from saleshouse.sources.warehouse import Warehouse
 from tests.conftest import rows
 
@@ -21,8 +21,8 @@ def test_customer_upserts_equal_the_silver_table(spark, scratch, tiny):
     parts = batches(cust, 3, 7)
     merged = merges.merge_customer_batches(store, [("b2", parts[2]), ("b0", parts[0]), ("b1", parts[1])])
     assert rows(merged) == rows(silver.silver_customers(cust))
-    merges.upsert_customers(store, parts[0])
-    assert rows(merges.merged_customers(store)) == rows(silver.silver_customers(cust))
+    store.merge(parts[0])
+    assert rows(store.read()) == rows(silver.silver_customers(cust))
 
 
 def test_product_history_matches_a_rebuild_after_every_batch(spark, scratch, tiny):
@@ -31,20 +31,34 @@ def test_product_history_matches_a_rebuild_after_every_batch(spark, scratch, tin
     parts = batches(prd, 3, 11)
     seen = None
     for i, part in enumerate(parts):
-        merges.merge_products(store, part, f"b{i}")
+        store.merge(part, f"b{i}")
         seen = part if seen is None else seen.unionByName(part)
-        assert rows(merges.merged_products(store)) == rows(silver.silver_products(seen))
-    merges.merge_products(store, parts[0], "b0")
-    assert rows(merges.merged_products(store)) == rows(silver.silver_products(prd))
+        assert rows(store.read()) == rows(silver.silver_products(seen))
+    store.merge(parts[0], "b0")
+    assert rows(store.read()) == rows(silver.silver_products(prd))
 
 
 def test_a_merge_rewrites_only_touched_buckets(spark, scratch, tiny):
     prd = read_bronze(spark, tiny, "crm_prd_info")
     store = merges.product_store(Warehouse(spark, f"{scratch}/merge-buckets"), buckets=16)
-    merges.merge_products(store, prd, "all")
+    store.merge(prd, "all")
     before = dict(store.current().parts)
     one_key = prd.limit(1).select("prd_key").collect()[0][0]
-    merges.merge_products(store, prd.filter(F.col("prd_key") == one_key).limit(1), "again")
+    store.merge(prd.filter(F.col("prd_key") == one_key).limit(1), "again")
     after = dict(store.current().parts)
     changed = [p for p in after if p not in before]
     assert len(changed) == 1 and len(after) == len(before)
+
+
+def test_merges_continue_a_loaded_table_and_a_reload_keeps_them(spark, scratch, tiny):
+    wh, all_bronze = Warehouse(spark, f"{scratch}/merge-loaded"), read_all_bronze(spark, tiny)
+    for table, make, clean in [("crm_cust_info", merges.customer_store, silver.silver_customers), ("crm_prd_info", merges.product_store, silver.silver_products)]:
+        raw = all_bronze[table]
+        first, second, third = batches(raw, 3, 5)
+        snaps = [wh.write(first, "bronze", table), wh.write(clean(first), "silver", table)]
+        wh.publish(snaps)
+        store = make(wh, buckets=4)
+        store.merge(second, "second")
+        store.merge(third, "third")
+        assert rows(wh.read("silver", table)) == rows(clean(raw)) == rows(clean(wh.read("bronze", table)))
+        assert wh.read("silver", table).columns == clean(raw).columns

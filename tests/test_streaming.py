@@ -6,6 +6,7 @@ import os
 
 from saleshouse.plans import analyses, silver
 from saleshouse.sources.tables import read_bronze
+from saleshouse.sources.warehouse import Warehouse
 from saleshouse.streaming import sales_stream
 from tests.conftest import rows
 
@@ -16,16 +17,16 @@ def test_streams_resume_and_match_batch_results(spark, scratch, tiny):
     feed = os.path.join(scratch, "stream-feed")
     first.write.parquet(f"{feed}/part=1")
     out = os.path.join(scratch, "stream-out")
-    clean_sink, clean_ckpt = f"{out}/silver", f"{out}/ck-silver"
+    wh, clean_ckpt = Warehouse(spark, f"{out}/warehouse"), f"{out}/ck-silver"
     month_sink, month_ckpt = f"{out}/monthly", f"{out}/ck-monthly"
     source = f"{feed}/part=*"
-    sales_stream.start_sales_cleaning(spark, source, clean_sink, clean_ckpt).awaitTermination()
+    sales_stream.start_sales_cleaning(wh, source, clean_ckpt, "feed").awaitTermination()
     sales_stream.start_monthly_sales(spark, source, month_sink, month_ckpt).awaitTermination()
     second.write.parquet(f"{feed}/part=2")
     for _ in range(2):
-        sales_stream.start_sales_cleaning(spark, source, clean_sink, clean_ckpt).awaitTermination()
+        sales_stream.start_sales_cleaning(wh, source, clean_ckpt, "feed").awaitTermination()
         sales_stream.start_monthly_sales(spark, source, month_sink, month_ckpt).awaitTermination()
-    cleaned = spark.read.parquet(clean_sink)
+    cleaned = wh.read("silver", "crm_sales_details")
     assert rows(cleaned) == rows(silver.silver_sales(sales))
     monthly = sales_stream.latest_monthly_sales(spark, month_sink)
     expected = sales_stream.monthly_totals(silver.silver_sales(sales))
