@@ -10,18 +10,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleshouse.llm.storage import written
+from saleshouse.llm.storage import workspace, written
 
 SCALE = 256
 PIVOTS = 64
 SAMPLE = 4_000
-"""Vectors that the pivots are fitted on and that give each query its first bound; all are indexed."""
+"""Vectors that the pivots are fitted on; all are indexed."""
 
 RINGS = 8
+ROUNDS = ((0, 8), (8, 64), (64, PIVOTS * RINGS))
+"""Rings that each round visits at most, counted from a query's nearest."""
+
 CELL_ROWS = 20_000
 QUERY_ROWS = 20_000
 """About the most vectors and queries that one task compares at once; larger groups are split."""
@@ -68,62 +72,94 @@ def top_products(vectors: DataFrame, k: int = 5, queries: str = "vec_id % 50 = 0
     """Each query's ``k`` highest inner products with all rows of another id: ``query_id``, ``rank``,
     ``vec_id``, ``score``; ties go to the smaller ``vec_id``.
 
-    An id that several rows share is listed once per row.  Equal rows of a query are searched once,
-    and different ones each for itself.  No row within the bounds is skipped, so the result is exact."""
-    rows, _ = written(whole_vectors(vectors), "vectors")
-    norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    radius2 = rows.agg(F.max(norm)).first()[0]
-    if radius2 is None:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "v").limit(SAMPLE).toPandas()
-    sample_ids, sample_rows = sample["vec_id"].to_numpy(), np.array(sample["v"].tolist(), np.int64).reshape(len(sample), -1)
-    id_kind = rows.schema["vec_id"].dataType.simpleString()
-
-    def lifted(v: np.ndarray, query: bool = False) -> np.ndarray:
-        x = v.astype(float)
-        return np.column_stack((x, np.zeros(len(x)) if query else np.sqrt(np.maximum(radius2 - (x**2).sum(1), 0))))
-
-    pivots = fit_pivots(lifted(sample_rows))
+    A query first visits its nearest rings.  The scores found there bound the distance at which a better row can lie, and
+    each further round visits the next rings outwards within that bound, which it tightens, until none is left.  No ring within
+    the bound is skipped, so the result is exact.  An id that several rows share is listed once per row.  Equal rows of a
+    query are searched once, and different ones each for itself."""
+    with workspace(vectors.sparkSession, "pivot-search") as keep:
+        rows = keep(whole_vectors(vectors))
+        norm = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
+        radius2 = rows.agg(F.max(norm)).first()[0]
+        if radius2 is None:
+            none = rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
+            return written(none, "top-products")[0]
+        sample = rows.select("v").orderBy(F.xxhash64("vec_id"), "vec_id", "v").limit(SAMPLE).toPandas()["v"]
+        pivots = fit_pivots(lifted(np.array(sample.tolist(), np.int64).reshape(len(sample), -1), radius2))
+        keyed = keep(_keyed(rows, pivots, radius2))
+        widest = keyed.agg(F.max("far")).first()[0] or 1.0
+        ring = F.least(F.floor(F.col("far") / (widest / RINGS)), F.lit(RINGS - 1))
+        indexed = keyed.select((F.col("pivot") * RINGS + ring).cast("int").alias("cell"), "far", "vec_id", "v")
+        sizes = indexed.groupBy("cell").agg(F.min("far").alias("low"), F.max("far").alias("high"), F.count("*").alias("n")).toPandas()
+        asked = keep(rows.where(queries).distinct().select(F.monotonically_increasing_id().alias("query"), F.col("vec_id").alias("query_id"), F.col("v").alias("q")))
+        best = None
+        for first, last in ROUNDS:
+            known = asked.withColumn("least", F.lit(None).cast("long")) if best is None else asked.join(
+                best.where(F.col("rank") == k).select("query", F.col("score").alias("least")), "query", "left")
+            visits = keep(_next_rings(known, pivots, sizes, radius2, first, last))
+            found = _search_rings(visits, asked, indexed, sizes, k)
+            found = found if best is None else found.union(best.drop("rank"))
+            order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+            best = keep(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+        return written(best.select("query_id", "rank", "vec_id", "score"), "top-products")[0]
+
+
+def lifted(v: np.ndarray, radius2: float, query: bool = False) -> np.ndarray:
+    """Vectors with one more coordinate that puts them on one sphere; queries stay in its plane."""
+    x = v.astype(float)
+    return np.column_stack((x, np.zeros(len(x)) if query else np.sqrt(np.maximum(radius2 - (x**2).sum(1), 0))))
+
+
+def _keyed(rows: DataFrame, pivots: np.ndarray, radius2: float) -> DataFrame:
+    """The rows with their nearest pivot and their distance from it."""
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = distances(lifted(_matrix(batch.column("v"))), pivots)
+            far = distances(lifted(_matrix(batch.column("v")), radius2), pivots)
             near = far.argmin(1)
             yield pa.record_batch({"pivot": near.astype(np.int32), "far": far[np.arange(len(far)), near], "vec_id": batch.column("vec_id"), "v": batch.column("v")})
 
-    keyed, _ = written(rows.mapInArrow(key, f"pivot int, far double, vec_id {id_kind}, v array<long>"), "pivot-index")
-    widest = keyed.agg(F.max("far")).first()[0] or 1.0
-    ring = F.least(F.floor(F.col("far") / (widest / RINGS)), F.lit(RINGS - 1)).cast("int")
-    cells = keyed.groupBy("pivot", ring.alias("ring")).agg(F.min("far").alias("low"), F.max("far").alias("high"), F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
-    asked, _ = written(rows.where(queries).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
-    blocks = -(-asked.count() // QUERY_ROWS)
+    return rows.mapInArrow(key, f"pivot int, far double, vec_id {rows.schema['vec_id'].dataType.simpleString()}, v array<long>")
+
 
-    def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each query and pivot the distances from the pivot at which a hit can lie."""
+def _next_rings(asked: DataFrame, pivots: np.ndarray, sizes: pd.DataFrame, radius2: float, first: int, last: int) -> DataFrame:
+    """``query`` and ``cell`` for the ``first`` to ``last`` nearest rings that may hold a row better than the score ``least``.
+
+    By the triangle inequality a ring is at least as far from a query as its pivot's distance lies outside the ring's."""
+    cell, low, high = (sizes[c].to_numpy() for c in ("cell", "low", "high"))
+
+    def outwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                v, ids = _matrix(part.column("v")), part.column("vec_id").to_numpy()
-                scores = np.where(ids[:, None] == sample_ids, -np.inf, products(v, sample_rows))
-                least = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(v), -np.inf)
+                v = _matrix(part.column("q"))
+                least = part.column("least").to_numpy(zero_copy_only=False).astype(float)
                 reach = np.sqrt(np.maximum((v.astype(float) ** 2).sum(1) + radius2 - 2 * least, 0))
-                reach = reach * (1 + 1e-9) + 1e-3 * (1 + radius2**0.5 * 1e-6)
-                far, n = distances(lifted(v, query=True), pivots), len(pivots)
-                yield pa.record_batch({
-                    "query": np.repeat(part.column("query").to_numpy(), n), "pivot": np.tile(np.arange(n, dtype=np.int32), len(v)),
-                    "from": (far - reach[:, None]).ravel(), "to": (far + reach[:, None]).ravel(),
-                })
-
-    block = F.pmod(F.xxhash64("query"), F.lit(max(blocks, 1))).cast("int")
-    visits = asked.mapInArrow(allowed, "query long, pivot int, from double, to double").join(F.broadcast(cells), "pivot").where("low <= to AND high >= from")
-    visits = visits.select("query", "pivot", "ring", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), block.alias("block"))
-    visits = visits.join(asked.select("query", F.col("vec_id").alias("query_id"), F.col("v").alias("q")), "query")
-    indexed = keyed.withColumn("ring", ring).join(F.broadcast(cells.select("pivot", "ring", "parts")), ["pivot", "ring"]).select(
-        "pivot", "ring", F.pmod(F.xxhash64("vec_id", "v"), F.col("parts")).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))).alias("block"), "vec_id", "v")
+                reach = np.where(np.isnan(reach), np.inf, reach * (1 + 1e-9) + 1e-3 * (1 + radius2**0.5 * 1e-6))
+                far = distances(lifted(v, radius2, query=True), pivots)[:, cell // RINGS]
+                gap = np.maximum(np.maximum(far - high, low - far), 0)
+                order = np.argsort(gap, axis=1, kind="stable")[:, first:last]
+                row, place = np.nonzero(np.take_along_axis(gap, order, 1) <= reach[:, None])
+                yield pa.record_batch({"query": part.column("query").to_numpy()[row], "cell": cell[order[row, place]].astype(np.int32)})
+
+    return asked.select("query", "q", "least").mapInArrow(outwards, "query long, cell int")
+
+
+def _search_rings(visits: DataFrame, asked: DataFrame, indexed: DataFrame, sizes: pd.DataFrame, k: int) -> DataFrame:
+    """``query``, ``query_id``, ``vec_id`` and ``score`` of each query's ``k`` best rows in each part of the rings it visits.
+
+    Rings of many rows or many visitors are split, and rings that nobody visits are left out."""
+    spark = visits.sparkSession
+    parts = spark.createDataFrame([(int(c), -(-int(n) // CELL_ROWS)) for c, n in zip(sizes["cell"], sizes["n"])], "cell int, parts int")
+    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks")).join(F.broadcast(parts), "cell")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n, *of: F.pmod(F.xxhash64(*of), F.col(n)).cast("int")
+    asking = visits.join(F.broadcast(blocks), "cell").select("query", "cell", own("blocks", "query").alias("block"), every("parts").alias("part")).join(asked, "query")
+    there = indexed.join(F.broadcast(blocks), "cell").select("cell", own("parts", "vec_id", "v").alias("part"), every("blocks").alias("block"), "vec_id", "v")
+    id_kind = indexed.schema["vec_id"].dataType.simpleString()
+    id_type = pa.int64() if id_kind == "bigint" else pa.int32()
+    empty = pa.table({"query": pa.array([], pa.int64()), "query_id": pa.array([], id_type), "vec_id": pa.array([], id_type), "score": pa.array([], pa.int64())})
 
     def search(asking: pa.Table, there: pa.Table) -> pa.Table:
-        names = ["query", "query_id", "vec_id", "score"]
-        empty = pa.table({"query": pa.array([], pa.int64()), "query_id": pa.array([], id_type), "vec_id": pa.array([], id_type), "score": pa.array([], pa.int64())})
         if not asking.num_rows or not there.num_rows:
             return empty
         there = there.sort_by("vec_id")
@@ -138,10 +174,7 @@ def top_products(vectors: DataFrame, k: int = 5, queries: str = "vec_id % 50 = 0
                 best = np.flatnonzero(s >= np.partition(s, -k)[-k]) if len(s) > k else np.arange(len(s))
                 best = best[np.argsort(-s[best], kind="stable")[:k]]
                 out.append((np.full(len(best), query), np.full(len(best), query_id), left[best], s[best]))
-        return pa.table([pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), empty.schema.types)], names)
+        return pa.table([pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), empty.schema.types)], empty.schema.names)
 
-    id_type = pa.int64() if id_kind == "bigint" else pa.int32()
-    keys = ("pivot", "ring", "part", "block")
-    hits = visits.groupBy(*keys).cogroup(indexed.groupBy(*keys)).applyInArrow(search, f"query long, query_id {id_kind}, vec_id {id_kind}, score long")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    keys = ("cell", "part", "block")
+    return asking.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(search, f"query long, query_id {id_kind}, vec_id {id_kind}, score long")
