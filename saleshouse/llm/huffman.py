@@ -114,6 +114,7 @@ def _token_rows(docs: DataFrame, tokenizer_file: str, end_id: int, kind_of_id: s
 
 def _counts(rows: DataFrame, kind_of_id: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library_encoder.cache_clear()  # all texts are encoded; the words would fill the worker's memory for nothing
         total = np.zeros(1, np.int64)
         for batch in batches:
             for i in range(0, batch.num_rows, 1000):
