@@ -345,7 +345,8 @@ def product_cost_changes(crm_prd_info: DataFrame) -> DataFrame:
 def product_line_repairs(crm_sales_details: DataFrame) -> DataFrame:
     """Per product sales key (case and trailing spaces ignored): order lines, lines whose dates or
     amounts the silver rules null or change, and their rounded percentage share, to rank the
-    feed's quality by product.  One aggregation over raw and cleaned values of each line."""
+    feed's quality by product.  ``too_large_lines`` are those whose repaired amount is NULL only because it exceeds
+    the column's 32 bits.  One aggregation over raw and cleaned values of each line."""
     both = crm_sales_details.select(
         *[F.col(c).alias(f"raw_{c}") for c in crm_sales_details.columns],
         *[expr.alias(f"clean_{n}") for expr, n in zip(silver_sales_columns(), SILVER_SALES_NAMES)],
@@ -353,11 +354,13 @@ def product_line_repairs(crm_sales_details: DataFrame) -> DataFrame:
     nulled = [F.col(f"raw_{c}").isNotNull() & F.col(f"clean_{c}").isNull() for c in SALES_DATE_FIELDS]
     changed = [~F.col(f"raw_{c}").eqNullSafe(F.col(f"clean_{c}")) for c in ("sls_sales", "sls_price")]
     repaired = nulled[0] | nulled[1] | nulled[2] | changed[0] | changed[1]
+    too_large = F.col("clean_sls_sales").isNull() & F.col("raw_sls_price").isNotNull() & F.col("raw_sls_quantity").isNotNull()
     per_key = both.groupBy(match_key("raw_sls_prd_key").alias("__k")).agg(
         F.min("raw_sls_prd_key").alias("sls_prd_key"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(repaired).alias("repaired_lines"),
+        F.count_if(too_large).alias("too_large_lines"),
     )
     return per_key.select(
-        "sls_prd_key", "lines", "repaired_lines", safe_ratio_pct("repaired_lines", "lines").alias("repaired_pct")
+        "sls_prd_key", "lines", "repaired_lines", "too_large_lines", safe_ratio_pct("repaired_lines", "lines").alias("repaired_pct")
     )

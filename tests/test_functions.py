@@ -191,3 +191,13 @@ def test_trend_flags(spark):
 def test_match_key(spark):
     assert one(spark, text.match_key, "usa  ", S) == "USA"
     assert one(spark, text.match_key, " usa", S) == " USA"
+
+
+def test_amounts_past_32_bits_are_counted_apart(spark):
+    from saleshouse.plans.quality import product_line_repairs
+    from saleshouse.sources.schemas import bronze_schema
+
+    # Made-up lines: one amount too large for the column, one that cannot be repaired, one that is right.
+    lines = [("o", "P", 1, 20150101, 20150101, 20150101, None, 5, 2_000_000_000), ("o", "p ", 1, 20150101, 20150101, 20150101, None, None, 3), ("o", "P", 1, 20150101, 20150101, 20150101, 6, 2, 3)]
+    (row,) = product_line_repairs(spark.createDataFrame(lines, bronze_schema("crm_sales_details"))).collect()
+    assert (row["lines"], row["too_large_lines"]) == (3, 1)
