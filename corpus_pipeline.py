@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleshouse.llm import packing, pseudonyms, repeated_passages, rule_ledger, simhash
 from saleshouse.llm.jobs import pseudonym_key, read, tokenizer_file
-from saleshouse.llm.storage import written
+from saleshouse.llm.storage import remove, scratch, shared_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,8 +48,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Applies all stages to the documents and returns the packed sequences."""
-    docs = read(spark, base_dir, "documents")
+    """Applies all stages to the documents and returns the packed sequences.
+
+    Tables between the stages are deleted once the next stage is written."""
+    docs, before = read(spark, base_dir, "documents"), None
     for name, stage in STAGES:
-        docs, _ = written(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        path = shared_folder(spark, name.replace(" ", "-"))
+        with scratch(spark):
+            result = stage(spark, docs, base_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+        if before:
+            remove(spark, before)
+        before = path
     return docs

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_inside: contextvars.ContextVar[str | None] = contextvars.ContextVar("inside", default=None)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new path under the session's ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then uses its warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = _inside.get() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
@@ -53,3 +57,15 @@ def workspace(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame],
         yield keep
     finally:
         remove(spark, folder)
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes at the end every shared folder that was made inside."""
+    folder = shared_folder(spark, "scratch")
+    outer = _inside.set(folder)
+    try:
+        yield
+    finally:
+        _inside.reset(outer)
+        remove(spark, folder)
