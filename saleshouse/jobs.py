@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleshouse.plans import analyses, gold, loads, predictions, quality, reports, silver
+from saleshouse.plans import analyses, gold, lineage, loads, predictions, quality, reports, silver
 from saleshouse.sources import feeds
 from saleshouse.sources.tables import read_all_bronze, read_bronze, read_feed_lines_table
 from saleshouse.sources.warehouse import Warehouse
@@ -301,6 +301,10 @@ def ingest_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.ingest_sales_feed(read_feed_lines_table(spark, base_dir))
 
 
+def sales_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lineage.sales_lineage(read_feed_lines_table(spark, base_dir))
+
+
 # --- stored loads ------------------------------------------------------------------------------
 
 
@@ -375,6 +379,14 @@ def sales_data_mart(spark: SparkSession, base_dir: str, as_of: date | None = Non
     return loads.publish_data_mart(Warehouse(spark), star_from_tables(spark, base_dir, as_of))
 
 
+def sales_cube(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
+    """Publishes sales by month, country, gender and category with all subtotals, ``gold.sales_cube``, and returns them."""
+    cleaned = silver_from_tables(spark, base_dir, as_of)
+    star = gold.build_star(cleaned)
+    lines = gold.fact_lines(cleaned["crm_sales_details"], star.dim_product, star.dim_customer, ["category"], ["country", "gender"])
+    return loads.publish_sales_cube(Warehouse(spark), lines)
+
+
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     star = star_from_tables(spark, base_dir)
     return analyses.products_bought_together(star.fact, star.dim_product)
@@ -391,3 +403,8 @@ def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     star = star_from_tables(spark, base_dir)
     return predictions.product_recommendations(star.fact, star.dim_product)
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    star = star_from_tables(spark, base_dir)
+    return predictions.customer_value_forecast(star.fact, star.dim_customer)

@@ -17,6 +17,7 @@ from saleshouse.functions.arithmetic import int_div, pct_text, round2, safe_rati
 from saleshouse.functions.bands import age_group, cost_range, customer_segment, product_segment, trend_flag
 from saleshouse.functions.dates import first_of_month, first_of_year, month_diff, year_diff
 from saleshouse.functions.text import match_key
+from saleshouse.operators.stored import stored
 from saleshouse.operators.windows import expanding_int_mean, group_int_mean, previous_value, running_sum
 from saleshouse.plans.reports import dated_lines, product_aggregates
 
@@ -535,7 +536,7 @@ def products_bought_together(fact: DataFrame, dim_product: DataFrame) -> DataFra
 
     Lines are reduced to one row per order and product first, so repeated lines pair only once.
     """
-    held = fact.select("sales_order_number", "product_key").dropna().distinct()
+    held = stored(fact.select("sales_order_number", "product_key").dropna().distinct())
     orders_of = held.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
     named = orders_of.join(dim_product.select("product_key", "product_name"), "product_key", "left")
     other = held.select("sales_order_number", F.col("product_key").alias("other_product_key"))

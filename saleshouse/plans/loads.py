@@ -17,7 +17,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from saleshouse.plans import gold, reports, silver
+from saleshouse.plans import cube, gold, reports, silver
 from saleshouse.plans.quality import assert_strict_sales_dates
 from saleshouse.sources import feeds
 from saleshouse.sources.schemas import BRONZE_TABLES, LOAD_STAMP_COLUMN
@@ -239,6 +239,11 @@ def publish_data_mart(wh: Warehouse, star: gold.StarSchema, run_id: str = "") ->
     return wh.read_parts(wh.write_and_publish(gold.sales_data_mart(star), "gold", "sales_data_mart", run_id))
 
 
+def publish_sales_cube(wh: Warehouse, lines: DataFrame, run_id: str = "") -> DataFrame:
+    """Stores the sales cube over fact lines with their attributes as ``gold.sales_cube`` and returns it."""
+    return wh.read_parts(wh.write_and_publish(cube.sales_cube(lines), "gold", "sales_cube", run_id))
+
+
 def open_warehouse(wh: Warehouse) -> DataFrame:
     """Makes every stored table of a warehouse queryable by name in its session, and counts the rows behind each name of
     the silver and gold layers.  No stored table changes."""
