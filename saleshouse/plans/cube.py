@@ -6,7 +6,9 @@ belong to several; each is brought together once and counted in every group that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleshouse.functions.dates import first_of_month
@@ -20,23 +22,32 @@ SUBSETS = [[a for k, a in enumerate(ATTRIBUTES) if chosen >> k & 1] for chosen i
 GROUP = ["grouped_by", *ATTRIBUTES]
 
 
-def in_all_groups(rows: DataFrame) -> DataFrame:
-    """Each row once for every subset of the attributes, with NULL for those outside the subset."""
+def group_id(subset: list[str], row: Column) -> Column:
+    """A number for the group of a subset of the attributes that ``row`` belongs to.
+
+    A NULL leaves a hash as it is, so which values are NULL is hashed too."""
+    return F.xxhash64(F.lit(",".join(subset)), *(c for a in subset for c in (row[a].isNull(), row[a])))
+
+
+def in_all_groups(cells: DataFrame) -> DataFrame:
+    """Each row once for every subset of the attributes, with NULL for those outside the subset, and its ``group_id``."""
     def group(subset: list[str]):
         values = (F.when(F.lit(a in subset), F.col(a)).alias(a) for a in ATTRIBUTES)
-        return F.struct(F.lit(",".join(subset)).alias("grouped_by"), *values)
+        return F.struct(group_id(subset, F.col("cell")).alias("group_id"), F.lit(",".join(subset)).alias("grouped_by"), *values)
 
-    rest = [c for c in rows.columns if c not in ATTRIBUTES]
-    return rows.select(*rest, F.explode(F.array(*map(group, SUBSETS))).alias("group")).select(*rest, "group.*")
+    rest = [c for c in cells.columns if c not in ATTRIBUTES]
+    cells = cells.withColumn("cell", F.struct(*ATTRIBUTES))
+    return cells.select(*rest, F.explode(F.array(*map(group, SUBSETS))).alias("group")).select(*rest, "group.*")
 
 
-def groups_met(lines: DataFrame, who: str) -> DataFrame:
-    """Every group once for each value of ``who`` with lines in it.
+def counted_once(lines: DataFrame, who: str, name: str) -> DataFrame:
+    """For every ``group_id`` the number of values of ``who`` with lines in the group.
 
-    The combinations of a value are collected before the shuffle, so one with very many lines sends few rows, and all
-    later steps stay in its partition."""
+    A value's combinations of attributes are brought together, and the groups that they meet are told apart inside its
+    row, so only counts per group leave the task."""
     met = lines.filter(F.col(who).isNotNull()).groupBy(who).agg(F.collect_set(F.struct(*ATTRIBUTES)).alias("met"))
-    return in_all_groups(met.select(who, F.explode("met").alias("met")).select(who, "met.*")).distinct().select(*GROUP)
+    groups = F.concat(*(F.array_distinct(F.transform("met", partial(group_id, subset))) for subset in SUBSETS))
+    return met.select(F.explode(groups).alias("group_id")).groupBy("group_id").agg(F.count(F.lit(1)).alias(name))
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
@@ -50,12 +61,10 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     lines = stored(lines.select("sales_order_number", "customer_key", "quantity", "total_sales", *ATTRIBUTES, *(f"{a}_text" for a in TEXTS)))
     cells = stored(lines.groupBy(*ATTRIBUTES).agg(
         F.sum("quantity").alias("quantity"), F.sum("total_sales").alias("total_sales"), *(F.min(f"{a}_text").alias(f"{a}_text") for a in TEXTS)))
-    sums = in_all_groups(cells.select(*ATTRIBUTES, "quantity", "total_sales"))
-    orders = groups_met(lines, "sales_order_number").withColumn("orders", F.lit(1))
-    customers = groups_met(lines, "customer_key").withColumn("customers", F.lit(1))
-    every = sums.unionByName(orders, allowMissingColumns=True).unionByName(customers, allowMissingColumns=True)
-    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "customers")]
-    cube = every.groupBy(*GROUP).agg(*counts, F.sum("quantity").alias("quantity"), F.sum("total_sales").alias("total_sales"))
+    cube = in_all_groups(cells.select(*ATTRIBUTES, "quantity", "total_sales")).groupBy("group_id", *GROUP).agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_sales").alias("total_sales"))
+    for who, name in (("sales_order_number", "orders"), ("customer_key", "customers")):
+        cube = cube.join(counted_once(lines, who, name), "group_id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
     for a in TEXTS:
         cube = cube.join(cells.filter(F.col(a).isNotNull()).groupBy(a).agg(F.min(f"{a}_text").alias(f"{a}_text")), a, "left")
     texts = [F.col(f"{a}_text").alias(a) for a in TEXTS]
