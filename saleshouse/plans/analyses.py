@@ -409,12 +409,20 @@ def yearly_active_customers(fact: DataFrame) -> DataFrame:
 APPROX_RSD = 0.01
 
 
-def approx_product_reach(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per product: exact dated line count and an estimate of distinct customers."""
-    return dated_lines(fact).groupBy("product_key").agg(
+# Binary logarithm of the buckets of a sketch that grows with its values: a standard error of 0.8%, in 16 KB at most.
+REACH_LOG_BUCKETS = 14
+
+
+def approx_product_reach(fact: DataFrame, log_buckets: int = REACH_LOG_BUCKETS) -> DataFrame:
+    """Per product: exact dated line count and an estimate of distinct customers.
+
+    Most products have few customers, and there are very many products, so each sketch takes only the space that its
+    customers need."""
+    per_product = dated_lines(fact).groupBy("product_key").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+        F.hll_sketch_agg("customer_key", log_buckets).alias("__customers"),
     )
+    return per_product.select("product_key", "line_count", F.hll_sketch_estimate("__customers").alias("approx_customers"))
 
 
 def approx_monthly_orders(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

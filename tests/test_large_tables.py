@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from saleshouse.plans import cube
+from pyspark.sql import functions as F
+
+from saleshouse.plans import analyses, cube
 
 
 def test_cube_counts_leave_one_row_per_group(spark):
@@ -20,3 +22,15 @@ def test_cube_counts_leave_one_row_per_group(spark):
             want.setdefault((",".join(subset), *(named[a] if a in subset else None for a in cube.ATTRIBUTES)), set()).update({who} - {None})
     assert {g: counts.get(i, 0) for g, i in groups.items()} == {g: len(found) for g, found in want.items()}
     assert len(set(groups.values())) == len(groups)
+
+
+def test_reach_needs_little_space_for_products_with_few_customers(spark):
+    # Made-up lines: product 1 has 3 customers, product 2 none, and product 3 has 20,000.
+    few = spark.createDataFrame([(1, 7), (1, 8), (1, 9), (1, 9), (1, None), (2, None)], "product_key long, customer_key long")
+    fact = few.union(spark.range(20_000).select(F.lit(3).cast("long"), "id")).withColumn("sales_order_date", F.lit(date(2015, 1, 1)))
+    reach = analyses.approx_product_reach(fact)
+    found = {r[0]: (r[1], r[2]) for r in reach.collect()}
+    assert found[1] == (5, 3) and found[2] == (1, 0)
+    assert found[3][0] == 20_000 and abs(found[3][1] - 20_000) <= 1_000
+    # A plain hash aggregation would hold a sketch of full size for every product.
+    assert "ObjectHashAggregate" in reach._jdf.queryExecution().executedPlan().toString()
