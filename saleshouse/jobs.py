@@ -376,7 +376,9 @@ def product_line_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_data_mart(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:
     """Publishes one flat sales table, ``gold.sales_data_mart``, and returns it."""
-    return loads.publish_data_mart(Warehouse(spark), star_from_tables(spark, base_dir, as_of))
+    cleaned = silver_from_tables(spark, base_dir, as_of)
+    star = gold.build_star(cleaned)
+    return loads.publish_data_mart(Warehouse(spark), gold.flat_sales(cleaned["crm_sales_details"], star.dim_product, star.dim_customer))
 
 
 def sales_cube(spark: SparkSession, base_dir: str, as_of: date | None = None) -> DataFrame:

@@ -196,3 +196,13 @@ def sales_data_mart(star: StarSchema) -> DataFrame:
     with_customer = star.fact.join(star.dim_customer, "customer_key", "left")
     flat = with_customer.join(star.dim_product, "product_key", "left")
     return flat.select(*FACT_COLUMNS, *DIM_CUSTOMER_COLUMNS, *DIM_PRODUCT_COLUMNS)
+
+
+def flat_sales(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The rows of ``sales_data_mart``, straight from cleaned order lines.
+
+    The lookups that find a line's keys bring the attributes along, so lines are dealt out twice and not once more per
+    dimension.  Products come first: their lines lie side by side then, and repeated attributes take little space on the way
+    to the customers."""
+    flat = fact_lines(sales, dim_product, dim_customer, DIM_PRODUCT_COLUMNS, DIM_CUSTOMER_COLUMNS)
+    return flat.select(*FACT_COLUMNS, *DIM_CUSTOMER_COLUMNS, *DIM_PRODUCT_COLUMNS)

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from saleshouse.plans import analyses, cube
+from saleshouse.plans import analyses, cube, gold
+from tests.conftest import rows
 
 
 def test_cube_counts_leave_one_row_per_group(spark):
@@ -34,3 +35,21 @@ def test_reach_needs_little_space_for_products_with_few_customers(spark):
     assert found[3][0] == 20_000 and abs(found[3][1] - 20_000) <= 1_000
     # A plain hash aggregation would hold a sketch of full size for every product.
     assert "ObjectHashAggregate" in reach._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flat_sales_meet_each_dimension_once(spark):
+    # Made-up rows: product P is there twice, customer 9 and product Z are unknown.
+    day, blank = date(2015, 1, 1), [None] * 7
+    dim_p = spark.createDataFrame([(1, 11, "P", "one", "c", "x", "y", "Yes", 5, day), (2, 12, "p ", "two", None, None, None, None, 6, day)],
+                                  "product_key long, product_id long, product_number string, product_name string, product_category_id string, "
+                                  "category string, subcategory string, maintainence string, cost int, start_date date")
+    dim_c = spark.createDataFrame([(1, 7, "K", "Ann", "Lee", "Peru", "F", "M", day, day)],
+                                  "customer_key long, customer_id long, customer_number string, first_name string, last_name string, "
+                                  "country string, gender string, marital_status string, birth_date date, create_date date")
+    lines = [("A", "P", 7, day, day, day, 10, 1, 10), ("B", "P", 9, None, day, day, 20, 2, 10), ("C", "Z", 7, day, day, day, None, 1, 30), ("C", None, None, *blank[:6])]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, sls_ship_dt date, "
+                                         "sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    flat = gold.flat_sales(sales, dim_p, dim_c)
+    want = gold.sales_data_mart(gold.StarSchema(dim_c, dim_p, gold.fact_sales(sales, dim_p, dim_c)))
+    assert flat.columns == want.columns and rows(flat) == rows(want) and flat.count() == 6
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
