@@ -16,6 +16,7 @@ from saleshouse.functions.arithmetic import safe_ratio_pct
 from saleshouse.functions.bands import age_group
 from saleshouse.functions.dates import parse_yyyymmdd, year_diff
 from saleshouse.functions.text import match_key
+from saleshouse.operators.dealing import dealt
 from saleshouse.operators.versions import close_versions
 from saleshouse.plans.silver import SILVER_SALES_NAMES, product_version_order, silver_sales_columns
 from saleshouse.sources.schemas import BRONZE_TABLES, bronze_schema
@@ -196,7 +197,8 @@ def repeated_sales_lines(crm_sales_details: DataFrame) -> DataFrame:
     """Order lines delivered more than once with identical values in every field."""
     cols = crm_sales_details.columns
     return (
-        crm_sales_details.groupBy(*cols)
+        dealt(crm_sales_details, *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from saleshouse.plans import analyses, cube, gold
+from saleshouse.plans import analyses, cube, gold, predictions, quality
 from tests.conftest import rows
 
 
@@ -53,3 +53,17 @@ def test_flat_sales_meet_each_dimension_once(spark):
     want = gold.sales_data_mart(gold.StarSchema(dim_c, dim_p, gold.fact_sales(sales, dim_p, dim_c)))
     assert flat.columns == want.columns and rows(flat) == rows(want) and flat.count() == 6
     assert flat._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
+
+
+def groups_are_whole_before_they_are_held(plan: str) -> bool:
+    """Whether no grouping with several rows per task runs before its rows are dealt out."""
+    first_step = [line for line in plan.splitlines() if "Aggregate" in line or "REPARTITION_BY_NUM" in line][-1]
+    return "REPARTITION_BY_NUM" in first_step
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_counted(spark):
+    # Made-up lines: one is there three times, one twice with NULLs, and two differ by a space only.
+    lines = [("A", "p", 1)] * 3 + [(None, "p", None)] * 2 + [("B", "p", 1), ("B", "p ", 1)]
+    repeated = quality.repeated_sales_lines(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_sales int"))
+    assert rows(repeated) == rows(spark.createDataFrame([("A", "p", 1, 3), (None, "p", None, 2)], "a string, b string, c int, d long"))
+    assert groups_are_whole_before_they_are_held(repeated._jdf.queryExecution().executedPlan().toString())
