@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleshouse.functions.arithmetic import int_div, pct_text, round2, safe_ratio_pct
 from saleshouse.functions.bands import age_group, cost_range, customer_segment, product_segment, trend_flag
 from saleshouse.functions.dates import first_of_month, first_of_year, month_diff, year_diff
 from saleshouse.functions.text import match_key
+from saleshouse.operators.dealing import dealt
 from saleshouse.operators.stored import stored
 from saleshouse.operators.windows import expanding_int_mean, group_int_mean, previous_value, running_sum
 from saleshouse.plans.reports import dated_lines, product_aggregates
@@ -304,31 +305,38 @@ def segment_sales_share(fact: DataFrame) -> DataFrame:
 
 def _orders_per_customer(fact: DataFrame) -> DataFrame:
     """Dated lines reduced to one row per customer and order number (sales summed)."""
-    return dated_lines(fact).groupBy("customer_key", "sales_order_number").agg(
+    lines = dated_lines(fact).select("customer_key", "sales_order_number", "total_sales")
+    return dealt(lines, "customer_key", "sales_order_number").groupBy("customer_key", "sales_order_number").agg(
         F.sum("total_sales").alias("total_sales")
     )
 
 
-def _distinct_orders_by(per_order: DataFrame, group: list) -> DataFrame:
-    return per_order.groupBy(*group).agg(
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("sales_order_number").alias("orders"),
-        F.sum("total_sales").alias("total_sales"),
+def _customers_and_orders(fact: DataFrame, labels: DataFrame, group: list[Column]) -> DataFrame:
+    """Customers, orders and sales of each ``group`` of the labels that ``labels`` gives per ``customer_key``, with its smallest labels.
+
+    Customers and orders are counted apart, each from distinct rows, so that no task holds both for all lines it read."""
+    names = [c for c in labels.columns if c != "customer_key"]
+    keys = [f"__group_{i}" for i in range(len(group))]
+    per_order = stored(_orders_per_customer(fact))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(labels, "customer_key", "left").withColumns(dict(zip(keys, group)))
+
+    customers = grouped(per_order.select("customer_key").distinct()).groupBy(*keys).agg(
+        F.count("customer_key").alias("customers"), *[F.min(c).alias(c) for c in names]
     )
+    orders = dealt(grouped(per_order).select(*keys, "sales_order_number", "total_sales"), *keys, "sales_order_number")
+    orders = orders.groupBy(*keys, "sales_order_number").agg(F.sum("total_sales").alias("total_sales")).groupBy(*keys).agg(
+        F.count("sales_order_number").alias("orders"), F.sum("total_sales").alias("total_sales")
+    )
+    both = customers.unionByName(orders, allowMissingColumns=True).groupBy(*keys)
+    return both.agg(*[F.min(c).alias(c) for c in names], *[F.sum(c).alias(c) for c in ("customers", "orders", "total_sales")])
 
 
 def country_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Customers, orders and sales per customer country (case and trailing spaces ignored)."""
-    per_order = _orders_per_customer(fact).join(
-        dim_customer.select("customer_key", "country"), "customer_key", "left"
-    )
-    per_country = per_order.groupBy(match_key("country").alias("__country_k")).agg(
-        F.min("country").alias("country"),
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("sales_order_number").alias("orders"),
-        F.sum("total_sales").alias("total_sales"),
-    )
-    return per_country.select("country", "customers", "orders", "total_sales")
+    out = _customers_and_orders(fact, dim_customer.select("customer_key", "country"), [match_key("country")])
+    return out.select("country", "customers", "orders", "total_sales")
 
 
 def age_group_gender_sales(fact: DataFrame, dim_customer: DataFrame, as_of: date) -> DataFrame:
@@ -336,10 +344,9 @@ def age_group_gender_sales(fact: DataFrame, dim_customer: DataFrame, as_of: date
     attrs = dim_customer.select(
         "customer_key", age_group(year_diff("birth_date", F.lit(as_of))).alias("__age_group"), "gender"
     )
-    per_order = _orders_per_customer(fact).join(attrs, "customer_key", "left")
-    per_order = per_order.withColumn("age_group", F.coalesce("__age_group", age_group(F.lit(None).cast("int"))))
-    out = _distinct_orders_by(per_order, ["age_group", "gender"])
-    return out.select("age_group", "gender", "customers", "orders", "total_sales")
+    known = F.coalesce("__age_group", age_group(F.lit(None).cast("int")))
+    out = _customers_and_orders(fact, attrs, [known, F.col("gender")])
+    return out.select(F.col("__group_0").alias("age_group"), F.col("__group_1").alias("gender"), "customers", "orders", "total_sales")
 
 
 def customer_yearly_spend(fact: DataFrame) -> DataFrame:

@@ -67,3 +67,19 @@ def test_repeated_lines_are_dealt_out_before_they_are_counted(spark):
     repeated = quality.repeated_sales_lines(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_sales int"))
     assert rows(repeated) == rows(spark.createDataFrame([("A", "p", 1, 3), (None, "p", None, 2)], "a string, b string, c int, d long"))
     assert groups_are_whole_before_they_are_held(repeated._jdf.queryExecution().executedPlan().toString())
+
+
+def test_customers_and_orders_are_counted_apart(spark, monkeypatch):
+    # Made-up lines: order A is shared by two customers, order C has no customer, and a line has no order number.
+    day, kept = date(2015, 1, 1), []
+    lines = [("A", 1, day, 5), ("A", 1, day, 6), ("A", 2, day, None), ("B", 3, day, 7), ("C", None, day, 8), (None, 3, day, 9), ("D", 4, None, 99)]
+    fact = spark.createDataFrame(lines, "sales_order_number string, customer_key long, sales_order_date date, total_sales int")
+    people = [(1, "Peru", date(1980, 1, 1), "F"), (2, "PERU ", date(1980, 1, 1), "F"), (3, None, None, None), (4, "Cuba", None, "M")]
+    dim = spark.createDataFrame(people, "customer_key long, country string, birth_date date, gender string")
+    monkeypatch.setattr(analyses, "stored", lambda df: kept.append(df) or df)
+    by_country = analyses.country_sales(fact, dim)
+    assert rows(by_country) == rows(spark.createDataFrame([("PERU ", 2, 1, 11), (None, 1, 2, 24)], "a string, b long, c long, d long"))
+    by_age = {r["gender"]: tuple(r)[2:] for r in analyses.age_group_gender_sales(fact, dim, day).collect()}
+    assert by_age == {"F": (2, 1, 11), None: (1, 2, 24)}
+    assert all(groups_are_whole_before_they_are_held(df._jdf.queryExecution().executedPlan().toString()) for df in kept) and len(kept) == 2
+    assert "Expand" not in by_country._jdf.queryExecution().executedPlan().toString()
