@@ -83,3 +83,13 @@ def test_customers_and_orders_are_counted_apart(spark, monkeypatch):
     assert by_age == {"F": (2, 1, 11), None: (1, 2, 24)}
     assert all(groups_are_whole_before_they_are_held(df._jdf.queryExecution().executedPlan().toString()) for df in kept) and len(kept) == 2
     assert "Expand" not in by_country._jdf.queryExecution().executedPlan().toString()
+
+
+def test_demand_is_dealt_out_before_it_is_summed(spark, monkeypatch):
+    # Made-up lines of one product in two months.
+    lines = [(1, date(2015, 1, 3), 2), (1, date(2015, 1, 9), 3), (1, date(2015, 2, 1), 1)]
+    fact, kept = spark.createDataFrame(lines, "product_key long, sales_order_date date, quantity int"), []
+    monkeypatch.setattr(predictions, "stored", lambda df: kept.append(df) or df)
+    forecast = predictions.product_demand_forecast(fact, spark.createDataFrame([(1, "one")], "product_key long, product_name string"))
+    assert {r["expected_quantity"] for r in forecast.collect()} == {3.0}
+    assert groups_are_whole_before_they_are_held(kept[0]._jdf.queryExecution().executedPlan().toString())
