@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ CACHED_WORDS = 600_000
 JOINED_WORDS = 100
 """Plain words that the tokenizer gets as one text."""
 
+PLAIN_WORD = re.compile(" [A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+"""A space and letters that every tokenizer keeps together, in either case."""
+
 
 def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of a batch with their texts (NULL as empty), each of about ``BLOCK_CHARS``."""
@@ -127,7 +131,7 @@ def _word_edges(tokenizer) -> tuple[np.ndarray, bool]:
 
 
 def _encode_joined(tokenizer, edges: np.ndarray, at_end: bool, words: list[str], kind: str) -> list[bytes]:
-    """Ids of words of ASCII letters, each with a space before it.
+    """Ids of plain words, each with a space before it.
 
     Many words are encoded as one text, which costs less than a call of the tokenizer's whole chain for
     each, and its ids are cut at the edges of the words."""
@@ -151,7 +155,7 @@ def library_encoder(tokenizer_file: str, kind: str = "<u4") -> CachedEncoder:
     edges, at_end = _word_edges(tokenizer)
 
     def encode_all(pieces: list[str]) -> list[bytes]:
-        plain = [p for p in pieces if p[:1] == " " and p[1:].isalpha() and p.isascii()]
+        plain = list(filter(PLAIN_WORD.fullmatch, pieces))
         ids_of = dict(zip(plain, _encode_joined(tokenizer, edges, at_end, plain, kind)))
         others = [p for p in pieces if p not in ids_of]
         encodings = tokenizer.encode_batch_fast(others, add_special_tokens=False)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from saleshouse.llm import (
     boosted_trees, huffman, packing, pivot_search, pseudonyms, pu_toxicity, repeated_passages, rule_ledger, simhash, trie_bpe,
+    words,
 )
 from saleshouse.llm.components import component_roots
 from saleshouse.llm.fm_index import FmIndex
@@ -340,6 +341,21 @@ def test_word_encoder_equals_the_library_after_every_letter():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in library_encoder(path).encode(texts)] == want
 
 
+def test_accented_words_are_encoded_together_like_the_library(monkeypatch):
+    together = []
+    joined = words._encode_joined
+    monkeypatch.setattr(words, "_encode_joined", lambda *a: together.extend(a[3]) or joined(*a))
+    letters = [c for c in map(chr, range(0xC0, 0x100)) if c.isalpha()]
+    made_up = [f"{a}x{b}" for a in letters for b in letters]  # no real words
+    for path in (BYTE_BPE, WORD_BPE):
+        library_encoder.cache_clear()
+        together.clear()
+        text = "a " + " ".join(made_up)
+        want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(library_encoder(path).encode([text])[0], "<u4").tolist() == want
+        assert {" " + w for w in made_up} <= set(together)
+
+
 def test_pseudonyms_survive_endless_addresses_and_clashing_names(spark):
     # A made-up mail address of very many parts.
     long_mail = "write to someone@" + ".".join(["part"] * 100_000) + " now"
